@@ -43,9 +43,9 @@ def extract_results(spark: SparkSession, pages: DataFrame) -> Extraction:
     parsed = html.narrow_to_jobs(html.parsed_latest_pages(pages)).checkpoint(eager=True)
     calendar = html.season_calendar(parsed)
     chosen = html.race_classification_tables(parsed)
-    rows = html.classification_rows(chosen)
-    results = calendar.join(rows, calendar["report_url"] == rows["url"], "inner").select(
-        *RACE, rows["url"], "row_idx", *RAW_FIELDS
+    rows = html.classification_rows(chosen).withColumnRenamed("url", "report_url")
+    results = calendar.join(rows, "report_url", "inner").select(
+        *RACE, F.col("report_url").alias("url"), "row_idx", *RAW_FIELDS
     )
     return Extraction(parsed, calendar, chosen, results)
 
@@ -54,14 +54,15 @@ def extraction_report_of(ex: Extraction) -> DataFrame:
     """One reason per calendar round that yields no result rows."""
     missing = ex.calendar.join(ex.results.select(*RACE).distinct(), RACE, "left_anti")
     flags = ex.parsed.select(
-        F.col("url").alias("page_url"),
+        F.col("url").alias("report_url"),
+        F.lit(True).alias("fetched"),
         "has_wikitable",
         F.exists("tables", html.is_result_candidate).alias("has_candidate"),
     )
-    j = missing.join(flags, missing["report_url"] == flags["page_url"], "left")
+    j = missing.join(flags, "report_url", "left")
     reason = (
         F.when(F.col("report_url").isNull(), "no_link")
-        .when(F.col("page_url").isNull(), "missing_page")
+        .when(F.col("fetched").isNull(), "missing_page")
         .when(~F.col("has_wikitable"), "no_table")
         .when(~F.col("has_candidate"), "no_matching_table")
         .otherwise("empty_table")
