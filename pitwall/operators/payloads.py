@@ -166,9 +166,13 @@ def pit_pages(payloads: DataFrame) -> DataFrame:
     return latest_usable(d, ["series", "season", "round", "page_offset"], ["stops", "has_races", "total_text"])
 
 
-def flatten_pit_stops(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def flatten_pit_stops(payloads: DataFrame) -> DataFrame:
     """One row per stop of the latest usable fetch of every pit-stop page."""
-    pages = pages if pages is not None else pit_pages(payloads)
+    return explode_stops(pit_pages(payloads))
+
+
+def explode_stops(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's ``stops`` array, typed and parsed."""
     s = F.col("s")
     return pages.select(
         "series", "season", "round", "page_offset", F.posexplode("stops").alias("pos", "s")
