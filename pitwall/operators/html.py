@@ -314,7 +314,7 @@ def page_keys(pages: DataFrame) -> DataFrame:
 
 def latest_page_fetches(pages: DataFrame) -> DataFrame:
     """Per url: fetch counts, failures, the fetch to use and the last status."""
-    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    ok = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
     order = F.struct("fetched_at", "page_id")
     return (
         pages.select("url", "page_id", "fetched_at", "status", ok.alias("ok"))

@@ -34,7 +34,7 @@ def with_doc(payloads: DataFrame, endpoint: str) -> DataFrame:
     return (
         payloads.filter(F.col("endpoint") == endpoint)
         .withColumn("doc", _doc())
-        .withColumn("usable", (F.col("status") == 200) & F.col("doc").isNotNull())
+        .withColumn("usable", F.coalesce((F.col("status") == 200) & F.col("doc").isNotNull(), F.lit(False)))
     )
 
 
@@ -214,7 +214,7 @@ def api_pit_totals_check(payloads: DataFrame) -> DataFrame:
 def latest_payload_fetches(payloads: DataFrame) -> DataFrame:
     """Per API page key: fetch counts, failures and the payload jobs should use."""
     keys = ["endpoint", "series", "season", "round", "page_offset"]
-    ok = (F.col("status") == 200) & _doc().isNotNull()
+    ok = F.coalesce((F.col("status") == 200) & _doc().isNotNull(), F.lit(False))
     once = payloads.select(*keys, "payload_id", "fetched_at", ok.alias("ok")).dropDuplicates(["payload_id"])
     order = F.struct("fetched_at", "payload_id")
     use = F.when(F.col("ok"), order)

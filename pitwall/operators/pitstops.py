@@ -57,14 +57,17 @@ def pit_summaries(payloads: DataFrame, seasons=DEFAULT_SEASONS, drivers: DataFra
 def driver_pit_profile(payloads: DataFrame) -> DataFrame:
     """Per driver and championship season: stops, races, median and busiest race."""
     stops = flatten_pit_stops(payloads).filter(F.col("driver_id").isNotNull())
-    per_race = stops.groupBy(*RACE_DRIVER).agg(F.count("*").alias("n"))
     season_keys = ["series", "season", "driver_id"]
-    races = per_race.groupBy(*season_keys).agg(
-        F.count("*").alias("n_races"), F.max("n").alias("max_stops_in_race")
-    )
-    med = stops.groupBy(*season_keys).agg(F.count("*").alias("n_stops"), F.median("duration_s").alias("median_s"))
-    return med.join(races, season_keys).select(
-        *season_keys, "n_stops", "n_races", "median_s", "max_stops_in_race"
+    in_race = F.count("*").over(Window.partitionBy(*RACE_DRIVER))
+    return (
+        stops.withColumn("in_race", in_race)
+        .groupBy(*season_keys)
+        .agg(
+            F.count("*").alias("n_stops"),
+            F.count_distinct("round").alias("n_races"),
+            F.median("duration_s").alias("median_s"),
+            F.max("in_race").alias("max_stops_in_race"),
+        )
     )
 
 
