@@ -61,6 +61,22 @@ def ok_fetches(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound Python, one task per split.  A large corpus arrives in
+    many more splits than there are cores and is left as it is (no shuffle);
+    a corpus stored as one or a few large row groups would otherwise be parsed
+    by a few tasks while the rest of the cluster waits.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_pages(pages: DataFrame, keep_cols: list[str] | None = None) -> DataFrame:
     """Parse each page once: ``keep_cols`` plus ``tables`` and ``links``.
 
@@ -68,7 +84,7 @@ def parse_pages(pages: DataFrame, keep_cols: list[str] | None = None) -> DataFra
     only ``url`` and ``html`` cross into Python besides the kept columns.
     """
     keep_cols = keep_cols or ["page_id", "url", "fetched_at"]
-    src = pages.select(*keep_cols, *(["html"] if "html" not in keep_cols else []))
+    src = spread_for_parsing(pages.select(*keep_cols, *(["html"] if "html" not in keep_cols else [])))
     out_schema = T.StructType([src.schema[c] for c in keep_cols] + _PARSED_EXTRA)
     arrow_tables = pa.list_(
         pa.struct(
