@@ -3,13 +3,16 @@
 Input rows carry the race key, ``row_idx`` and the raw fields ``pos_raw``,
 ``no_raw``, ``laps_raw``, ``time_raw`` and ``points_raw``.  Per-row parsing is
 plain column expressions; the two per-race scalars (leader time, largest
-time) are one window over the race key, computed before any join so that
-rows which later find no partner still count.
+time) come from one grouped aggregation over the race key, computed before
+any join so that rows which later find no partner still count.  The
+aggregation is combined map-side and yields one row per race, which is
+joined back (broadcast when its row count is within bound), so a race with
+a very large share of all rows never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import collapse_ws, leading_int, strip_ws
@@ -20,6 +23,7 @@ from pitwall.functions.timing import (
     time_fields,
     truncated_gap_parts,
 )
+from pitwall.sources.sizing import broadcast_if_small
 
 RACE = ["series", "season", "round"]
 
@@ -61,12 +65,12 @@ def with_parsed_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def with_leader(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``leader_row_idx`` and ``leader_ms``: the first row at position 1 and its clock."""
-    w = Window.partitionBy(*keys)
-    first_p1 = F.min(F.when(F.col("position") == "1", F.col("row_idx"))).over(w)
-    leader_ms = F.min_by(F.col("clock_ms"), F.when(F.col("position") == "1", F.col("row_idx"))).over(w)
-    return df.withColumn("leader_row_idx", first_p1).withColumn("leader_ms", leader_ms)
+def join_race_scalars(rows: DataFrame, scalars: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach one-row-per-race columns to every row of the race; NULL keys match NULL keys."""
+    values = [c for c in scalars.columns if c not in keys]
+    sc = broadcast_if_small(scalars.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *values))
+    cond = [rows[k].eqNullSafe(sc[f"_k_{k}"]) for k in keys]
+    return rows.join(sc, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 def race_leader_times(results: DataFrame, keys: list[str] = RACE) -> DataFrame:
@@ -96,13 +100,24 @@ def clean_results(
         ).withColumn("gap_ms", F.when(F.col("time_kind_eff") == "gap", cut_ms))
     else:
         p = p.withColumn("time_kind_eff", F.col("time_kind"))
-    w = Window.partitionBy(*keys)
-    leader_ms = F.min_by(F.col("clock_ms"), F.when(F.col("position") == "1", F.col("row_idx"))).over(w)
-    p = p.withColumn("leader_ms", leader_ms)
-    own_ms = F.when(F.col("time_kind_eff") == "clock", F.col("clock_ms")).when(
-        F.col("time_kind_eff") == "gap", F.col("leader_ms") + F.col("gap_ms")
+    kind = F.col("time_kind_eff")
+    scalars = (
+        p.groupBy(*keys)
+        .agg(
+            F.min_by("clock_ms", F.when(F.col("position") == "1", F.col("row_idx"))).alias("leader_ms"),
+            F.max(F.when(kind == "clock", F.col("clock_ms"))).alias("_max_clock"),
+            F.max(F.when(kind == "gap", F.col("gap_ms"))).alias("_max_gap"),
+        )
+        .select(
+            *keys,
+            "leader_ms",
+            # The largest own time: a clock time, or the leader's clock plus a gap.
+            F.greatest("_max_clock", F.col("leader_ms") + F.col("_max_gap")).alias("max_ms"),
+        )
     )
-    p = p.withColumn("own_ms", own_ms).withColumn("max_ms", F.max("own_ms").over(w))
+    p = join_race_scalars(p, scalars, keys)
+    own_ms = F.when(kind == "clock", F.col("clock_ms")).when(kind == "gap", F.col("leader_ms") + F.col("gap_ms"))
+    p = p.withColumn("own_ms", own_ms)
     time_ms = F.when(F.col("time_kind_eff") == "lapped", F.col("max_ms")).otherwise(F.col("own_ms"))
     return p.select(
         *keys,

@@ -56,19 +56,33 @@ def pit_summaries(payloads: DataFrame, seasons=DEFAULT_SEASONS, drivers: DataFra
 
 def driver_pit_profile(payloads: DataFrame) -> DataFrame:
     """Per driver and championship season: stops, races, median and busiest race."""
-    stops = flatten_pit_stops(payloads).filter(F.col("driver_id").isNotNull())
+    return stop_profile(flatten_pit_stops(payloads))
+
+
+def stop_profile(stops: DataFrame) -> DataFrame:
+    """``driver_pit_profile`` over flattened stops (race key, driver_id, duration_s).
+
+    Both parts are grouped aggregations combined map-side: the stop counts
+    go through one row per race and driver, and the median's buffer holds
+    one entry per distinct duration of the group.
+    """
+    stops = stops.filter(F.col("driver_id").isNotNull())
     season_keys = ["series", "season", "driver_id"]
-    in_race = F.count("*").over(Window.partitionBy(*RACE_DRIVER))
-    return (
-        stops.withColumn("in_race", in_race)
+    per_race = (
+        stops.groupBy(*RACE_DRIVER)
+        .agg(F.count("*").alias("n"))
         .groupBy(*season_keys)
         .agg(
-            F.count("*").alias("n_stops"),
-            F.count_distinct("round").alias("n_races"),
-            F.median("duration_s").alias("median_s"),
-            F.max("in_race").alias("max_stops_in_race"),
+            F.sum("n").alias("n_stops"),
+            F.count("round").alias("n_races"),
+            F.max("n").alias("max_stops_in_race"),
         )
     )
+    medians = stops.groupBy(*season_keys).agg(F.median("duration_s").alias("median_s"))
+    cond = [per_race[k].eqNullSafe(medians[k]) for k in season_keys]
+    return per_race.join(medians, cond).select(
+        *[per_race[k] for k in season_keys], "n_stops", "n_races", "median_s", "max_stops_in_race"
+    )
 
 
 def race_pit_activity(payloads: DataFrame) -> DataFrame:

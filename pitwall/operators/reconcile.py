@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import leading_int
 from pitwall.operators.cleaning import clean_results
-from pitwall.sources.sizing import broadcast_if_small
+from pitwall.sources.sizing import broadcast_if_small, work_dir
 
 RACE = ["series", "season", "round"]
 MERGED_COLUMNS = [
@@ -182,25 +182,32 @@ def duplicate_car_numbers(summary: DataFrame, results: DataFrame, rules: DataFra
 def order_merged(merged: DataFrame) -> DataFrame:
     """Export order with a 1-based ``seq``: series, season, round, driver_id, row_idx.
 
-    ``seq`` is the race's offset (rows of all earlier races, from a running
-    sum over the small per-race count table) plus the row's number within its
-    race, so no step puts all rows in one partition.
+    The rows are range-partitioned and sorted on the export key; each row
+    is tagged with its partition and its position inside it, and the tagged
+    rows are checkpointed so the tags cannot change if a task is retried.
+    ``seq`` is the row's position plus the number of rows in all earlier
+    partitions, a running sum over one count per partition.  No step puts
+    all rows, or all rows of one race, in a single task.  Rows come out in
+    ``seq`` order, partition after partition.
     """
-    rows = merged.select(*RACE, "driver_id", "row_idx")
-    per_race = rows.groupBy(*RACE).agg(F.count("*").alias("_n"))
-    w_all = Window.orderBy(*RACE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_race.withColumn("_before", F.coalesce(F.sum("_n").over(w_all), F.lit(0)))
-    w_race = Window.partitionBy(*RACE).orderBy("driver_id", "row_idx")
-    numbered = rows.withColumn("_k", F.row_number().over(w_race))
-    return (
-        numbered.join(offsets, RACE)
+    work_dir(merged.sparkSession)
+    order = [*RACE, "driver_id", "row_idx"]
+    tagged = (
+        merged.select(*order)
+        .orderBy(*order)
         .select(
-            (F.col("_before") + F.col("_k")).cast("bigint").alias("seq"),
-            *RACE,
-            "driver_id",
-            "row_idx",
+            *order,
+            F.spark_partition_id().alias("_part"),
+            # The id packs the partition in its upper bits, the position in its lower 33.
+            (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos"),
         )
-        .orderBy("seq")
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return tagged.join(broadcast_if_small(offsets), "_part").select(
+        (F.col("_before") + F.col("_pos") + 1).cast("bigint").alias("seq"), *order
     )
 
 
