@@ -20,7 +20,7 @@ from pitwall.operators.payloads import flatten_pit_stops
 from pitwall.functions.timing import stop_duration_s
 from pitwall.plans.racing import merged_table
 from pitwall.sources import tables
-from pitwall.sources.sizing import broadcast_if_small, work_dir
+from pitwall.sources.sizing import is_small, run_dir, work_dir
 
 RACE = ["series", "season", "round"]
 DIGITS = "^[0-9]+$"
@@ -91,6 +91,12 @@ def driver_strength_ratings(
     gets one virtual win and one loss against a reference of strength 1, so
     that every strength stays finite.  ``rating`` is the natural log of the
     strength, centred on the mean driver.
+
+    The race rankings and each round's strengths are written as tables in
+    the shared work folder and read back, so every round starts from stored
+    data: lineage stays one round deep and a lost executor costs at most
+    the current round.  Each round is two jobs (the update, then one
+    aggregate for centring and convergence).
     """
     work_dir(spark)
     m = merged_table(spark, root).filter(F.col("position").rlike(DIGITS))
@@ -103,17 +109,22 @@ def driver_strength_ratings(
     races = races.withColumn("k", F.row_number().over(w_order)).withColumn(
         "m", F.count("*").over(Window.partitionBy(*RACE))
     )
-    races = races.filter(F.col("m") >= 2).checkpoint(eager=True)
-    wins = races.groupBy("driver_id").agg(
+    rounds_dir = run_dir(spark, "driver_strength_ratings")
+    races.filter(F.col("m") >= 2).write.parquet(f"{rounds_dir}/races")
+    races = spark.read.parquet(f"{rounds_dir}/races")
+    races.groupBy("driver_id").agg(
         (F.count_if(F.col("k") < F.col("m")) + 1.0).alias("w"), F.count("*").alias("n_races")
-    ).checkpoint(eager=True)
+    ).write.parquet(f"{rounds_dir}/wins")
+    wins = spark.read.parquet(f"{rounds_dir}/wins")
+    # The driver set is the same in every round, so its size is checked once.
+    small = is_small(wins)
     gamma = wins.select("driver_id", F.lit(1.0).alias("g"))
     w_suffix = Window.partitionBy(*RACE).orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
     w_prefix = Window.partitionBy(*RACE).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     it = 0
     while it < max_iter:
         it += 1
-        r = races.join(broadcast_if_small(gamma), "driver_id")
+        r = races.join(F.broadcast(gamma) if small else gamma, "driver_id")
         r = r.withColumn("s", F.sum("g").over(w_suffix))
         r = r.withColumn("inv", F.when(F.col("k") < F.col("m"), 1.0 / F.col("s")).otherwise(0.0))
         r = r.withColumn("c", F.sum("inv").over(w_prefix))
@@ -123,11 +134,16 @@ def driver_strength_ratings(
             .join(gamma.withColumnRenamed("g", "g_old"), "driver_id")
             .select("driver_id", (F.col("w") / (F.col("d") + 2.0 / (F.col("g_old") + 1.0))).alias("g"), "g_old")
         )
-        logmean = new.agg(F.avg(F.log("g"))).first()[0]
-        new = new.select("driver_id", (F.col("g") / F.exp(F.lit(logmean))).alias("g"), "g_old").checkpoint(eager=True)
-        change = new.agg(F.max(F.abs(F.log(F.col("g")) - F.log(F.col("g_old"))))).first()[0]
-        gamma = new.select("driver_id", "g")
-        if change is None or change < tol:
+        new.write.parquet(f"{rounds_dir}/{it}")
+        new = spark.read.parquet(f"{rounds_dir}/{it}")
+        # One pass: the centring constant c = mean log g, and the range of
+        # x = log g - log g_old, since max |x - c| = max(max x - c, c - min x).
+        x = F.log("g") - F.log("g_old")
+        st = new.agg(F.avg(F.log("g")).alias("c"), F.max(x).alias("hi"), F.min(x).alias("lo")).first()
+        if st["c"] is None:
+            break
+        gamma = new.select("driver_id", (F.col("g") / F.exp(F.lit(st["c"]))).alias("g"))
+        if max(st["hi"] - st["c"], st["c"] - st["lo"]) < tol:
             break
     return wins.join(gamma, "driver_id").select(
         "driver_id",
