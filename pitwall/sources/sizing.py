@@ -30,13 +30,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables: ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is created and set as the checkpoint directory.
+    When the session names none, a local-mode session gets a fresh local
+    folder; any other session must name a shared folder, since executors on
+    other machines could not read a folder local to the driver.
     """
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
         d = tempfile.mkdtemp(prefix="pitwall-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
