@@ -8,10 +8,10 @@ computed on the full results of a race before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import leading_int
+from pitwall.functions.text import leading_int, url_slug
 from pitwall.operators.cleaning import clean_results
 from pitwall.sources.sizing import broadcast_if_small, work_dir
 
@@ -242,3 +242,40 @@ def union_races(live: DataFrame, archive: DataFrame) -> DataFrame:
     return live.withColumn("source", F.lit("live")).unionByName(
         archive.withColumn("source", F.lit("archive")), allowMissingColumns=True
     )
+
+
+def event_name(report_url: Column | str) -> Column:
+    """The event a race page describes: its url slug without the leading year."""
+    return F.regexp_replace(url_slug(report_url), r"^[0-9]{4}_", "")
+
+
+def event_pit_cost(calendar: DataFrame, stops: DataFrame) -> DataFrame:
+    """Pit-stop cost of each championship event across seasons.
+
+    The calendar (series, season, round, report_url) names each round's
+    event; stops (series, season, round, duration_s) come from the API.
+    Per series and event: seasons with timed stops, stops, the exact median
+    duration over all of them, and ``trend_s_per_season``, the least-squares
+    slope of the per-season median against the season (NULL with fewer than
+    two seasons).  Both aggregations combine map-side; the calendar has one
+    row per round and is broadcast after a row-count check.
+    """
+    events = calendar.filter(F.col("report_url").isNotNull()).select(
+        *RACE, event_name("report_url").alias("event")
+    )
+    timed = stops.filter(F.col("duration_s").isNotNull()).select(*RACE, "duration_s")
+    tagged = timed.join(broadcast_if_small(events), RACE)
+    keys = ["series", "event"]
+    overall = tagged.groupBy(*keys).agg(
+        F.count("*").alias("n_stops"),
+        F.median("duration_s").alias("median_s"),
+    )
+    per_season = tagged.groupBy(*keys, "season").agg(F.median("duration_s").alias("season_median_s"))
+    trend = per_season.groupBy(*keys).agg(
+        F.count("*").alias("n_seasons"),
+        F.regr_slope("season_median_s", F.col("season").cast("double")).alias("trend_s_per_season"),
+    )
+    cond = [overall[k].eqNullSafe(trend[k]) for k in keys]
+    return overall.join(trend, cond).select(
+        *[overall[k] for k in keys], "n_seasons", "n_stops", "median_s", "trend_s_per_season"
+    )

@@ -13,7 +13,7 @@ from pitwall import schemas
 from pitwall.operators import payloads as pl
 from pitwall.operators import pitstops as ps
 from pitwall.operators import reconcile as rc
-from pitwall.plans.pages import RACE, extract_results, extraction_report_of, results_table
+from pitwall.plans.pages import RACE, extract_results, extraction_report_of, results_table, season_calendar
 from pitwall.sources import archive, sinks, tables
 from pitwall.sources.sizing import run_dir, work_dir
 
@@ -242,6 +242,11 @@ def pit_stops_vs_finish(spark: SparkSession, root: str) -> DataFrame:
     return rc.pit_stops_vs_finish(merged_table(spark, root))
 
 
+def event_pit_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Median stop time per championship event across seasons, with its trend."""
+    return rc.event_pit_cost(season_calendar(spark, root), pl.flatten_pit_stops(_payloads(spark, root)))
+
+
 # ---------------------------------------------------------------- archive
 
 
