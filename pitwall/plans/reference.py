@@ -2,15 +2,15 @@
 
 Each ``sql/NAME.sql`` file states one job's result in plain SQL over the raw
 tables (registered as views under their own names), for DuckDB.  Files whose
-name starts with ``_`` hold shared steps, spliced in where ``{stops}`` or
-``{drivers}`` appear.
+name starts with ``_`` hold shared steps, spliced in where ``{stops}``,
+``{drivers}`` or ``{summaries}`` appear.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = {"stops": "_stops.sql", "drivers": "_drivers.sql"}
+_SHARED = {"stops": "_stops.sql", "drivers": "_drivers.sql", "summaries": "_summaries.sql"}
 
 
 def _text(name: str) -> str:
