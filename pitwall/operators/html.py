@@ -77,15 +77,17 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def parse_pages(pages: DataFrame, keep_cols: list[str] | None = None) -> DataFrame:
-    """Parse each page once: ``keep_cols`` plus ``tables`` and ``links``.
+def parse_pages(pages: DataFrame, keep_cols: list[str] | None = None, with_links: bool = True) -> DataFrame:
+    """Parse each page once: ``keep_cols`` plus ``tables`` and (optionally) ``links``.
 
     Runs the standard-library parser per Arrow batch inside ``mapInArrow``;
     only ``url`` and ``html`` cross into Python besides the kept columns.
+    Jobs that never look at links leave them out of the returned batches.
     """
     keep_cols = keep_cols or ["page_id", "url", "fetched_at"]
     src = spread_for_parsing(pages.select(*keep_cols, *(["html"] if "html" not in keep_cols else [])))
-    out_schema = T.StructType([src.schema[c] for c in keep_cols] + _PARSED_EXTRA)
+    extra = _PARSED_EXTRA if with_links else _PARSED_EXTRA[:1]
+    out_schema = T.StructType([src.schema[c] for c in keep_cols] + extra)
     arrow_tables = pa.list_(
         pa.struct(
             [
@@ -113,8 +115,11 @@ def parse_pages(pages: DataFrame, keep_cols: list[str] | None = None) -> DataFra
                 links.append(l)
             cols = [batch.column(c) for c in keep_cols]
             cols.append(pa.array(tables, type=arrow_tables))
-            cols.append(pa.array(links, type=pa.list_(pa.string())))
-            yield pa.RecordBatch.from_arrays(cols, names=keep_cols + ["tables", "links"])
+            names = keep_cols + ["tables"]
+            if with_links:
+                cols.append(pa.array(links, type=pa.list_(pa.string())))
+                names.append("links")
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return src.mapInArrow(parse_batches, out_schema)
 
@@ -168,6 +173,13 @@ def kept_rows(t: Column) -> Column:
     )
 
 
+def parsed_fetches(pages: DataFrame, with_links: bool = True) -> DataFrame:
+    """Every successful fetch parsed, with the page flag ``has_wikitable``."""
+    return parse_pages(ok_fetches(pages), with_links=with_links).withColumn(
+        "has_wikitable", F.exists("tables", lambda t: F.array_contains(t["classes"], "wikitable"))
+    )
+
+
 def parsed_latest_pages(pages: DataFrame) -> DataFrame:
     """Parse the most recent successful fetch of every url.
 
@@ -175,10 +187,18 @@ def parsed_latest_pages(pages: DataFrame) -> DataFrame:
     ``has_wikitable``.  Parsing happens before the per-url pick so that no
     HTML is shuffled; only the parsed output is.
     """
-    parsed = parse_pages(ok_fetches(pages)).withColumn(
-        "has_wikitable", F.exists("tables", lambda t: F.array_contains(t["classes"], "wikitable"))
-    )
-    return latest_per_url(parsed, ["page_id", "fetched_at", "tables", "links", "has_wikitable"])
+    return latest_per_url(parsed_fetches(pages), ["page_id", "fetched_at", "tables", "links", "has_wikitable"])
+
+
+def latest_job_tables(pages: DataFrame) -> DataFrame:
+    """Calendar and result-candidate tables of the latest successful fetch of every url.
+
+    Each fetch is narrowed to those tables map-side, before the per-url pick,
+    so only they (never the page's other tables or its links) are shuffled.
+    Returns ``url, page_id, fetched_at, has_wikitable, tables``.
+    """
+    narrowed = narrow_to_jobs(parsed_fetches(pages, with_links=False))
+    return latest_per_url(narrowed, ["page_id", "fetched_at", "has_wikitable", "tables"])
 
 
 def narrow_to_jobs(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import leading_int, url_slug
 from pitwall.operators.cleaning import clean_results
-from pitwall.sources.sizing import broadcast_if_small, work_dir
+from pitwall.sources.sizing import broadcast_if_small, checkpointed, work_dir
 
 RACE = ["series", "season", "round"]
 MERGED_COLUMNS = [
@@ -201,7 +201,7 @@ def order_merged(merged: DataFrame) -> DataFrame:
             # The id packs the partition in its upper bits, the position in its lower 33.
             (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos"),
         )
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from pitwall import schemas
 from pitwall.functions.text import collapse_ws
 from pitwall.operators import cleaning, html
 from pitwall.sources import sinks, tables
-from pitwall.sources.sizing import run_dir, work_dir
+from pitwall.sources.sizing import checkpointed, run_dir, work_dir
 
 RACE = ["series", "season", "round"]
 RAW_FIELDS = ["pos_raw", "no_raw", "laps_raw", "time_raw", "points_raw", "extra"]
@@ -37,10 +37,11 @@ def extract_results(spark: SparkSession, pages: DataFrame) -> Extraction:
     """Calendar, chosen classification tables and result rows from a page corpus.
 
     The parse of each url's latest successful fetch, narrowed to calendar and
-    result-candidate tables, is checkpointed once and read by both branches.
+    result-candidate tables, is computed once, checkpointed and read by both
+    branches.
     """
     work_dir(spark)
-    parsed = html.narrow_to_jobs(html.parsed_latest_pages(pages)).checkpoint(eager=True)
+    parsed = html.latest_job_tables(pages).transform(checkpointed)
     calendar = html.season_calendar(parsed)
     chosen = html.race_classification_tables(parsed)
     rows = html.classification_rows(chosen).withColumnRenamed("url", "report_url")
@@ -99,22 +100,22 @@ def changed_refetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_calendar(spark: SparkSession, root: str) -> DataFrame:
-    parsed = html.narrow_to_jobs(html.parsed_latest_pages(_pages(spark, root)))
+    parsed = html.latest_job_tables(_pages(spark, root))
     return html.season_calendar(parsed)
 
 
 def race_classification_tables(spark: SparkSession, root: str) -> DataFrame:
-    parsed = html.narrow_to_jobs(html.parsed_latest_pages(_pages(spark, root)))
+    parsed = html.latest_job_tables(_pages(spark, root))
     return html.race_classification_tables(parsed).drop("body")
 
 
 def classification_rows(spark: SparkSession, root: str) -> DataFrame:
-    parsed = html.narrow_to_jobs(html.parsed_latest_pages(_pages(spark, root)))
+    parsed = html.latest_job_tables(_pages(spark, root))
     return html.classification_rows(html.race_classification_tables(parsed))
 
 
 def header_variants_census(spark: SparkSession, root: str) -> DataFrame:
-    parsed = html.narrow_to_jobs(html.parsed_latest_pages(_pages(spark, root)))
+    parsed = html.latest_job_tables(_pages(spark, root))
     return html.header_variants_census(html.race_classification_tables(parsed))
 
 
@@ -228,7 +229,7 @@ def approx_frequent_status_texts(spark: SparkSession, root: str, min_share: floa
     """
     cleaned = cleaning.clean_results(results_table(spark, root), RACE)
     status = cleaned.filter(F.col("time_kind") == "status").select(F.lower(collapse_ws("status")).alias("reason"))
-    counts = status.groupBy("reason").agg(F.count("*").alias("n")).checkpoint(eager=True)
+    counts = status.groupBy("reason").agg(F.count("*").alias("n")).transform(checkpointed)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") >= F.lit(total * min_share)).select(
         "reason", F.col("n").cast("double").alias("n_est"), (F.col("n") / F.lit(float(total or 1))).alias("share_est")
@@ -246,16 +247,19 @@ def report_link_reachability(spark: SparkSession, root: str, max_hops: int | Non
     round's frontier is checkpointed, so lineage stays one round deep.
     """
     work_dir(spark)
-    parsed = html.parsed_latest_pages(_pages(spark, root))
-    nodes = parsed.select("url", F.exists("tables", html.is_calendar).alias("is_seed")).checkpoint(eager=True)
     links = F.array_distinct(F.transform("links", lambda l: F.regexp_replace(l, "#.*$", "")))
+    fetches = html.parsed_fetches(_pages(spark, root)).select(
+        "url", "page_id", "fetched_at", F.exists("tables", html.is_calendar).alias("is_seed"), links.alias("links")
+    )
+    parsed = html.latest_per_url(fetches, ["is_seed", "links"]).transform(checkpointed)
+    nodes = parsed.select("url", "is_seed")
     edges = (
-        parsed.select(F.col("url").alias("src"), F.explode(links).alias("dst"))
+        parsed.select(F.col("url").alias("src"), F.explode("links").alias("dst"))
         .join(nodes.select(F.col("url").alias("dst")), "dst")
         .distinct()
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
-    frontier = nodes.filter("is_seed").select("url", F.lit(0).alias("hops")).checkpoint(eager=True)
+    frontier = nodes.filter("is_seed").select("url", F.lit(0).alias("hops")).transform(checkpointed)
     seen = frontier
     hop = 0
     while not frontier.isEmpty() and (max_hops is None or hop < max_hops):
@@ -266,9 +270,9 @@ def report_link_reachability(spark: SparkSession, root: str, max_hops: int | Non
             .distinct()
             .join(seen, "url", "left_anti")
             .withColumn("hops", F.lit(hop))
-            .checkpoint(eager=True)
+            .transform(checkpointed)
         )
-        seen = seen.unionByName(nxt).checkpoint(eager=True)
+        seen = seen.unionByName(nxt).transform(checkpointed)
         frontier = nxt
     r = seen
     n_in = (

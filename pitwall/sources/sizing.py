@@ -27,6 +27,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, lineage cut.
+
+    A bare eager checkpoint computes the plan twice (once to count, once to
+    write the files); persisting first lets the write read the cached
+    blocks.  The cache is dropped once the files are written.
+    """
+    work_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables: ``spark.checkpoint.dir``.
 
