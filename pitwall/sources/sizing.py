@@ -7,15 +7,36 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A side is broadcast only when it has at most this many rows; beyond it the
-# planner (with adaptive execution) picks a shuffle join.
+# A side is broadcast only when it has at most this many rows and its
+# estimated size is at most this many bytes; beyond either bound the planner
+# (with adaptive execution) picks a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counting stops past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def row_bytes(schema: T.StructType) -> int:
+    """A generous per-row size estimate: 8 bytes per number, 48 per text, 256 per nested value."""
+    total = 16
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            total += 48
+        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            total += 256
+        else:
+            total += 8
+    return total
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` fits both bounds: rows, and rows times the estimated row size.
+
+    Counting stops past the tighter of the two row bounds.
+    """
+    limit = min(max_rows, max_bytes // row_bytes(df.schema))
+    return df.limit(limit + 1).count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
