@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import pitstops as ps
+from pitwall.operators.ordered import running_sum
 from pitwall.operators.payloads import flatten_pit_stops
 from pitwall.functions.timing import stop_duration_s
 from pitwall.plans.racing import merged_table
@@ -24,6 +25,8 @@ from pitwall.sources.sizing import is_small, run_dir, work_dir
 
 RACE = ["series", "season", "round"]
 DIGITS = "^[0-9]+$"
+# Races with more entries than this are summed across partitions, not in one window.
+SPREAD_ROWS = 1_000_000
 
 
 def finish_position_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -79,24 +82,28 @@ def _ols(s) -> tuple[float, float, float, float | None] | None:
 
 
 def driver_strength_ratings(
-    spark: SparkSession, root: str, max_iter: int = 200, tol: float = 1e-6
+    spark: SparkSession, root: str, max_iter: int = 200, tol: float = 1e-6, spread: bool | None = None
 ) -> DataFrame:
     """Driver strengths from finishing orders, fitted by MM iterations.
 
     Each classified race is a ranking; the Plackett-Luce model (the ranking
     form of Bradley-Terry pairwise comparison) is fitted with Hunter's MM
     update.  The update needs, per race, suffix sums of strengths over the
-    finishing order and their running reciprocals, which are window functions
+    finishing order and their running reciprocals, which are running sums
     over the race: no pairs of drivers are ever formed.  Each driver also
     gets one virtual win and one loss against a reference of strength 1, so
     that every strength stays finite.  ``rating`` is the natural log of the
     strength, centred on the mean driver.
 
+    Running sums use one window per race when every race fits in a task
+    (at most ``SPREAD_ROWS`` entries); otherwise, or with ``spread=True``,
+    they are spread over range partitions (``operators.ordered``), so even
+    a race holding a large share of all rows is summed by many tasks.
+
     The race rankings and each round's strengths are written as tables in
     the shared work folder and read back, so every round starts from stored
     data: lineage stays one round deep and a lost executor costs at most
-    the current round.  Each round is two jobs (the update, then one
-    aggregate for centring and convergence).
+    the current round.
     """
     work_dir(spark)
     m = merged_table(spark, root).filter(F.col("position").rlike(DIGITS))
@@ -105,12 +112,16 @@ def driver_strength_ratings(
         .groupBy(*RACE, "driver_id")
         .agg(F.min("pos").alias("pos"))
     )
-    w_order = Window.partitionBy(*RACE).orderBy("pos", "driver_id")
-    races = races.withColumn("k", F.row_number().over(w_order)).withColumn(
-        "m", F.count("*").over(Window.partitionBy(*RACE))
-    )
+    sizes = races.groupBy(*RACE).agg(F.count("*").alias("m"))
+    if spread is None:
+        spread = (sizes.agg(F.max("m")).first()[0] or 0) > SPREAD_ROWS
+    ranked = running_sum(
+        races.withColumn("_o", F.struct("pos", "driver_id")).withColumn("_one", F.lit(1)),
+        RACE, "_o", "_one", "k", spread,
+    ).drop("_o", "_one")
+    races = ranked.join(sizes, RACE)
     rounds_dir = run_dir(spark, "driver_strength_ratings")
-    races.filter(F.col("m") >= 2).write.parquet(f"{rounds_dir}/races")
+    races.filter(F.col("m") >= 2).select(*RACE, "driver_id", "pos", "k", "m").write.parquet(f"{rounds_dir}/races")
     races = spark.read.parquet(f"{rounds_dir}/races")
     races.groupBy("driver_id").agg(
         (F.count_if(F.col("k") < F.col("m")) + 1.0).alias("w"), F.count("*").alias("n_races")
@@ -119,15 +130,14 @@ def driver_strength_ratings(
     # The driver set is the same in every round, so its size is checked once.
     small = is_small(wins)
     gamma = wins.select("driver_id", F.lit(1.0).alias("g"))
-    w_suffix = Window.partitionBy(*RACE).orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
-    w_prefix = Window.partitionBy(*RACE).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     it = 0
     while it < max_iter:
         it += 1
         r = races.join(F.broadcast(gamma) if small else gamma, "driver_id")
-        r = r.withColumn("s", F.sum("g").over(w_suffix))
+        # Suffix sums of strength over the finishing order, then running sums of their reciprocals.
+        r = running_sum(r.withColumn("_kr", -F.col("k")), RACE, "_kr", "g", "s", spread)
         r = r.withColumn("inv", F.when(F.col("k") < F.col("m"), 1.0 / F.col("s")).otherwise(0.0))
-        r = r.withColumn("c", F.sum("inv").over(w_prefix))
+        r = running_sum(r, RACE, "k", "inv", "c", spread)
         denom = r.groupBy("driver_id").agg(F.sum("c").alias("d"))
         new = (
             wins.join(denom, "driver_id")
