@@ -18,6 +18,8 @@ from pitwall.llm.words import ALNUM_WORDS, hash_words, mix
 
 TRAIN_DOCUMENTS = 16_384  # the most labelled documents that training uses
 STEM_BYTES = 4
+# A strong L1 penalty: a few hundred of the features of a long text can matter at all.
+RATES = Rates(alpha=1.0, l1=3.0, l2=0.1, epochs=4)
 FOLDS = 5
 
 
@@ -47,7 +49,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMEN
     known = labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     known = known.select("doc_id", F.col("toxic").cast("double").alias("label"), F.xxhash64("doc_id").alias("order"))
     known = stored(known.orderBy("order").limit(rows), "toxicity-labels")
-    return train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), word_features, Rates())
+    return train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), word_features, RATES)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

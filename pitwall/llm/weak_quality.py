@@ -61,7 +61,7 @@ def votes() -> list[Column]:
     share = lambda n: F.coalesce(F.try_divide(n, "n_words"), F.lit(0.0))
     c = F.col
     return [
-        _vote(c("n_words") < 5, c("n_words") >= 50),
+        _vote(c("n_words") == 0, c("n_words") >= 50),
         _vote(c("mean_word_chars").isNull() | ~c("mean_word_chars").between(2.5, 12), c("mean_word_chars").between(3.5, 9)),
         _vote(c("symbol_share") > 0.03, c("symbol_share") < 0.003),
         _vote(c("upper_share") > 0.3, c("upper_share") < 0.08),
@@ -73,16 +73,23 @@ def votes() -> list[Column]:
 def posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """How likely each combination of votes means clean, and each check's table of votes by class.
 
-    ``patterns`` holds a row per combination and a column per check.  Starts
-    from the majority of the votes, so that the first class is the clean one.
+    ``patterns`` holds a row per combination and a column per check.  Checks
+    look for different faults, so most objections stand alone and would be
+    voted down.  The prior belief that a check rarely objects to a clean text
+    therefore weighs as much as the data.
     """
-    clean = ((patterns == CLEAN).sum(1) + 1) / ((patterns != SILENT).sum(1) + 2)
-    for _ in range(steps):
+    size = patterns.shape[1]
+
+    def tables(clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sides = np.stack([clean, 1 - clean], 1) * counts[:, None]
-        share = (sides.sum(0) + 1) / (sides.sum() + 2)
-        given = np.stack([[sides[patterns[:, k] == v].sum(0) + 0.1 for v in range(3)] for k in range(patterns.shape[1])])
+        return sides.sum(0) + 1, np.stack([[sides[patterns[:, k] == v].sum(0) + 0.1 for v in range(3)] for k in range(size)])
+
+    clean = np.where((patterns == JUNK).any(1), 0.05, 0.95)
+    believed = tables(clean)
+    for _ in range(steps):
+        share, given = (a + b for a, b in zip(tables(clean), believed))
         given /= given.sum(1, keepdims=True)
-        logs = np.log(share) + sum(np.log(given[k][patterns[:, k]]) for k in range(patterns.shape[1]))
+        logs = np.log(share) + sum(np.log(given[k][patterns[:, k]]) for k in range(size))
         before, clean = clean, 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -50, 50)))
         if np.abs(clean - before).max() < 1e-9:
             break
