@@ -156,8 +156,11 @@ def write_tokens(
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    few = texts.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("order"))
-    few = few.where("text <> ''").orderBy("order", "text").limit(SAMPLE_DOCUMENTS).collect()
+    # The smallest hashed ids come first, alone, so that partitions send numbers to the driver and not texts.
+    order = F.xxhash64("doc_id", F.substring("text", 1, 64))
+    last = texts.where("text <> ''").select(order.alias("order")).orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
+    few = texts.where((F.col("text") != "") & (order <= F.lit(last))).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    few = few.limit(2 * SAMPLE_DOCUMENTS).collect()  # repeated rows share an order
     dictionary = train_dictionary(Encoder(definition, end_id).encode([r.text for r in few]) or [b"\0" * 8])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "dictionary string, content binary").coalesce(1).write.parquet(f"{out}/dictionary")
