@@ -17,6 +17,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
@@ -66,6 +67,7 @@ class Segmenter:
         whole = [x for x, entry in self.pieces.items() if entry]
         self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in whole)).findall
         self.known: dict[str, tuple[int, tuple[int, ...], int]] = {}
+        self.others: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
     def _spelled(self, sign: str) -> tuple[tuple[int, ...], int]:
         """A sign outside the vocabulary as byte pieces, or as the unknown piece."""
@@ -105,9 +107,12 @@ class Segmenter:
                         break
                 ids, score = entry
                 total = here + score
-                if total > best[j]:
-                    second[j] = max(best[j], behind + score)
-                    best[j], last[j] = total, (i, ids)
+                top = best[j]
+                if total > top:
+                    other = behind + score
+                    second[j] = top if top > other else other
+                    best[j] = total
+                    last[j] = i, ids
                 elif total > second[j]:
                     second[j] = total
         return best, second, last
@@ -150,17 +155,26 @@ class Segmenter:
         known, chunks = self.known, self.cut(self.processor.normalize(text))
         if len(known) > CACHED_CHUNKS:
             known.clear()
-        for chunk in set(chunks):
-            if chunk not in known:
-                known[chunk] = self.best(chunk)
-        entries = [known[c] for c in chunks]
-        total, ids = sum(e[0] for e in entries), [i for e in entries for i in e[1]]
+            self.others.clear()
+        entries = list(map(known.get, chunks))
+        for k, entry in enumerate(entries):
+            if entry is None:
+                chunk = chunks[k]
+                entries[k] = known[chunk] = known.get(chunk) or self.best(chunk)
+        if not entries:
+            return [(0.0, [])]
+        scores, found, losses = zip(*entries)
+        total, ids = sum(scores), list(chain.from_iterable(found))
         # Only the chunks that lose least by their second way can be in the n best.
-        cheapest = heapq.nsmallest(self.n - 1, zip((e[2] for e in entries), range(len(entries))))
+        cheapest, losses = [], list(losses)
+        for _ in range(min(self.n - 1, len(losses))):
+            k = losses.index(min(losses))
+            losses[k] = -IMPOSSIBLE * 2
+            cheapest.append(k)
         mixes = [(0, [])]
-        for _, k in cheapest:
-            (top, first), *ways = self.search(chunks[k])
-            at = sum(len(e[1]) for e in entries[:k])
+        for k in cheapest:
+            (top, first), *ways = self.others.get(chunks[k]) or self.others.setdefault(chunks[k], self.search(chunks[k]))
+            at = sum(map(len, found[:k]))
             more = [(lost + top - s, [*c, (at, len(first), way)]) for lost, c in mixes for s, way in ways]
             mixes = heapq.nsmallest(self.n, [*mixes, *more], key=lambda m: m[0])
         return [(total / UNIT, ids), *(((total - lost) / UNIT, sorted(changes)) for lost, changes in mixes[1:])]
