@@ -19,7 +19,7 @@ STOP_DURATION = r"^(?:([0-9]+):)?([0-9]{2})\.([0-9]{3})"
 # because "+1 lap" also starts with '+').
 LAPPED = r"(?iU)^\+?\s*([0-9]+)\s*laps?\b"
 CLOCK = r"^(?:([0-9]{1,2}):)?([0-9]{1,2}):([0-9]{2})\.([0-9]{3})"
-GAP = r"^\+\s*(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+)(?:\.([0-9]{1,3}))?"
+GAP = r"(?U)^\+\s*(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+)(?:\.([0-9]{1,3}))?"
 
 # Points: the leading number, digits with optional decimals.
 POINTS = r"^([0-9]+(?:\.[0-9]+)?)"

@@ -1,38 +1,35 @@
-"""Running sums within groups, safe for groups of any size.
-
-A window over a group puts the whole group in one task.  When a group may be
-very large, ``running_sum(..., spread=True)`` range-partitions the rows on
-(group, order) so a large group spans many partitions; each partition sums
-its own rows of the group, and the group's offset in a partition is the sum
-of its rows in all earlier partitions, taken from a small table with one
-total per (group, partition).
+"""Running sums within groups of any size.
+
+A window over a group puts the whole group in one task.  Here every group is
+cut into blocks that follow each other, each block is summed on its own, and
+the blocks before it are added from a short table with one total per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK = 10_000
+
+
+def block_of(number: Column) -> Column:
+    """The block of a whole number: blocks ascend with it and hold ``BLOCK`` numbers each."""
+    return F.floor(number / BLOCK)
+
 
-def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, spread: bool = False) -> DataFrame:
+def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, block: Column | None = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within ``keys`` by ascending ``order``.
 
-    ``order`` must be unique within a group.  Keys must not be NULL.
+    ``order`` must be unique within a group.  ``block`` must never fall as
+    ``order`` rises; by default ``order`` is a number and gives its block.
+    Keys must not be NULL.
     """
     upto = Window.unboundedPreceding
-    if not spread:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(upto, 0)
-        return df.withColumn(out, F.sum(value).over(w))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.repartitionByRange(n, *keys, order).withColumn("_p", F.spark_partition_id())
-    local = parts.withColumn(
-        "_local", F.sum(value).over(Window.partitionBy(*keys, "_p").orderBy(order).rowsBetween(upto, 0))
-    )
-    totals = parts.groupBy(*keys, "_p").agg(F.sum(value).alias("_tot"))
-    earlier = Window.partitionBy(*keys).orderBy("_p").rowsBetween(upto, -1)
-    offsets = totals.select(*keys, "_p", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
-    return (
-        local.join(offsets, [*keys, "_p"])
-        .withColumn(out, F.col("_off") + F.col("_local"))
-        .drop("_p", "_local", "_off")
-    )
+    df = df.withColumn("_block", block_of(F.col(order)) if block is None else block)
+    inside = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(upto, 0)
+    totals = df.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(upto, -1)
+    before = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    summed = df.withColumn("_inside", F.sum(value).over(inside)).join(before, [*keys, "_block"])
+    return summed.withColumn(out, F.col("_before") + F.col("_inside")).drop("_block", "_inside", "_before")

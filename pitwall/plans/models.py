@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import pitstops as ps
-from pitwall.operators.ordered import running_sum
+from pitwall.operators.ordered import block_of, running_sum
 from pitwall.operators.payloads import flatten_pit_stops
 from pitwall.functions.timing import stop_duration_s
 from pitwall.plans.racing import merged_table
@@ -25,8 +25,6 @@ from pitwall.sources.sizing import is_small, run_dir, work_dir
 
 RACE = ["series", "season", "round"]
 DIGITS = "^[0-9]+$"
-# Races with more entries than this are summed across partitions, not in one window.
-SPREAD_ROWS = 1_000_000
 
 
 def finish_position_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +80,7 @@ def _ols(s) -> tuple[float, float, float, float | None] | None:
 
 
 def driver_strength_ratings(
-    spark: SparkSession, root: str, max_iter: int = 200, tol: float = 1e-6, spread: bool | None = None
+    spark: SparkSession, root: str, tol: float = 1e-6, max_iter: int | None = None
 ) -> DataFrame:
     """Driver strengths from finishing orders, fitted by MM iterations.
 
@@ -95,10 +93,9 @@ def driver_strength_ratings(
     that every strength stays finite.  ``rating`` is the natural log of the
     strength, centred on the mean driver.
 
-    Running sums use one window per race when every race fits in a task
-    (at most ``SPREAD_ROWS`` entries); otherwise, or with ``spread=True``,
-    they are spread over range partitions (``operators.ordered``), so even
-    a race holding a large share of all rows is summed by many tasks.
+    Running sums go block by block (``operators.ordered``), so a race holding a
+    large share of all rows is summed by many tasks.  The fit runs until the
+    ratings settle within ``tol``, unless the caller sets ``max_iter``.
 
     The race rankings and each round's strengths are written as tables in
     the shared work folder and read back, so every round starts from stored
@@ -113,11 +110,9 @@ def driver_strength_ratings(
         .agg(F.min("pos").alias("pos"))
     )
     sizes = races.groupBy(*RACE).agg(F.count("*").alias("m"))
-    if spread is None:
-        spread = (sizes.agg(F.max("m")).first()[0] or 0) > SPREAD_ROWS
     ranked = running_sum(
         races.withColumn("_o", F.struct("pos", "driver_id")).withColumn("_one", F.lit(1)),
-        RACE, "_o", "_one", "k", spread,
+        RACE, "_o", "_one", "k", block_of(F.col("pos")),
     ).drop("_o", "_one")
     races = ranked.join(sizes, RACE)
     rounds_dir = run_dir(spark, "driver_strength_ratings")
@@ -131,13 +126,13 @@ def driver_strength_ratings(
     small = is_small(wins)
     gamma = wins.select("driver_id", F.lit(1.0).alias("g"))
     it = 0
-    while it < max_iter:
+    while max_iter is None or it < max_iter:
         it += 1
         r = races.join(F.broadcast(gamma) if small else gamma, "driver_id")
         # Suffix sums of strength over the finishing order, then running sums of their reciprocals.
-        r = running_sum(r.withColumn("_kr", -F.col("k")), RACE, "_kr", "g", "s", spread)
+        r = running_sum(r.withColumn("_kr", -F.col("k")), RACE, "_kr", "g", "s")
         r = r.withColumn("inv", F.when(F.col("k") < F.col("m"), 1.0 / F.col("s")).otherwise(0.0))
-        r = running_sum(r, RACE, "k", "inv", "c", spread)
+        r = running_sum(r, RACE, "k", "inv", "c")
         denom = r.groupBy("driver_id").agg(F.sum("c").alias("d"))
         new = (
             wins.join(denom, "driver_id")

@@ -269,18 +269,19 @@ def read_result_files(spark: SparkSession, root: str) -> DataFrame:
 def archive_merge(files: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Merge an archive: ``(merged, api_only_files, wiki_only_files)``.
 
-    Only ``API_*.csv`` and ``WIKI_*.csv`` names take part; when a round has two
-    result files the greater path wins.
+    Only ``API_*.csv`` and ``WIKI_*.csv`` names take part.  Files are paired by
+    their paths, whether or not they hold any row; when a round has two result
+    files the greater path wins.
     """
     named = F.regexp_extract("path", r"^data/[^/]+/[^/]+/((?:API|WIKI)_[^/]*\.csv)$", 1)
     files = files.filter(named != "")
-    api = archive.read_pit_summary_files(files)
-    wiki = archive.read_result_files(files)
-    best = wiki.groupBy(*RACE).agg(F.max("path").alias("path"))
-    wiki = wiki.join(best, RACE + ["path"], "left_semi").withColumnRenamed("line_no", "row_idx")
-    merged = rc.merge_races(api, wiki, rules)
-    api_files = api.select(*RACE, "path").distinct()
-    wiki_files = wiki.select(*RACE, "path").distinct()
+    listed = archive.scan_race_files(files)
+    api_files = listed.filter(F.col("source") == "API").select(*RACE, "path")
+    wiki_files = listed.filter(F.col("source") == "WIKI").select(*RACE, "path")
+    best = wiki_files.groupBy(*RACE).agg(F.max("path").alias("path"))
+    chosen = files.join(best.select("path").unionByName(api_files.select("path")), "path", "left_semi")
+    wiki = archive.read_result_files(chosen).withColumnRenamed("line_no", "row_idx")
+    merged = rc.merge_races(archive.read_pit_summary_files(chosen), wiki, rules)
     api_only = api_files.join(wiki_files.select(*RACE), RACE, "left_anti")
     wiki_only = wiki_files.join(api_files.select(*RACE), RACE, "left_anti")
     return merged, api_only, wiki_only

@@ -79,6 +79,7 @@ TIMES = [
     ("+1:05.678", "gap", None, 65678, None),
     ("+1:02:03.456", "gap", None, 3723456, None),
     ("+5.1", "gap", None, 5100, None),
+    ("+\u00a05.123", "gap", None, 5123, None),
     ("+1 lap", "lapped", None, None, 1),
     ("+2 Laps", "lapped", None, None, 2),
     ("+1 Lap", "lapped", None, None, 1),

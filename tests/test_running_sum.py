@@ -1,26 +1,24 @@
-"""Running sums, by window and spread over partitions, against plain Python."""
+"""Running sums over groups of one and of many blocks, against plain arithmetic."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
+from pyspark.sql import functions as F
 
+from pitwall.operators import ordered
 from pitwall.operators.ordered import running_sum
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_running_sum_matches_brute_force(spark, spread):
+def test_running_sum_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BLOCK", 7)
     rng = random.Random(2)
-    rows = []
     # One group holds most rows; the others are small; values include zeros.
-    for k in range(3000):
-        rows.append(("hot", k, float(rng.randint(0, 9))))
+    rows = [("hot", k, float(rng.randint(0, 9))) for k in range(-50, 3000)]
     for g in ("a", "b", "c"):
-        for k in range(rng.randint(1, 20)):
-            rows.append((g, k, float(rng.randint(0, 9))))
+        rows += [(g, k, float(rng.randint(0, 9))) for k in range(rng.randint(1, 20))]
     df = spark.createDataFrame(rows, "g string, k int, v double").repartition(5)
-    got = {(r["g"], r["k"]): r["s"] for r in running_sum(df, ["g"], "k", "v", "s", spread=spread).collect()}
+    got = {(r["g"], r["k"]): r["s"] for r in running_sum(df, ["g"], "k", "v", "s").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         total = 0.0
@@ -30,12 +28,8 @@ def test_running_sum_matches_brute_force(spark, spread):
     assert got == want
 
 
-def test_rating_fit_same_with_spread_sums(spark, sf0001):
-    from pitwall.plans.models import driver_strength_ratings
-
-    by_window = {r["driver_id"]: r for r in driver_strength_ratings(spark, sf0001, max_iter=3, spread=False).collect()}
-    spread = {r["driver_id"]: r for r in driver_strength_ratings(spark, sf0001, max_iter=3, spread=True).collect()}
-    assert set(by_window) == set(spread) and by_window
-    for d, r in by_window.items():
-        assert r["n_races"] == spread[d]["n_races"] and r["n_beaten_others"] == spread[d]["n_beaten_others"]
-        assert abs(r["rating"] - spread[d]["rating"]) < 1e-9
+def test_large_group_with_an_extra_column(spark):
+    df = spark.range(1, 400_001).select(
+        F.lit("g").alias("g"), F.col("id").alias("k"), F.lit(1).alias("v"), F.repeat(F.lit("x"), 40).alias("note")
+    )
+    assert running_sum(df.repartition(9), ["g"], "k", "v", "s").where("s <> k").count() == 0
