@@ -79,6 +79,9 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
         F.try_divide("n_symbols", "word_chars").alias("symbol_share"),
         F.try_divide("n_upper", "word_chars").alias("upper_share"),
         F.try_divide("n_dup_lines", "n_lines").alias("dup_line_share"),
+        # A filter that uses this number stays above the measures.  Spark would otherwise move it
+        # below them and compute each word list anew for every word.
+        F.monotonically_increasing_id().alias("measured"),
     )
 
 
@@ -123,7 +126,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The documents that pass, with all their columns."""
-    return judge(docs, text, lang, source).where("kept").select("row.*")
+    return judge(docs, text, lang, source).where("kept and measured >= 0").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
