@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import leading_int, url_slug
+from pitwall.functions.text import is_blank, leading_int, url_slug
 from pitwall.operators.cleaning import clean_results
 from pitwall.sources.sizing import broadcast_if_small, checkpointed, work_dir
 
@@ -126,18 +126,21 @@ def numbered_pit_rows(summary: DataFrame, rules: DataFrame) -> DataFrame:
     return apply_number_rules(summary, rules).withColumn("number", F.col("effective_number"))
 
 
-def merge_races(summary: DataFrame, results: DataFrame, rules: DataFrame, truncate_gaps: bool = False) -> DataFrame:
+def merge_races(
+    summary: DataFrame, results: DataFrame, rules: DataFrame, truncate_gaps: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Join pit summaries to cleaned results within each race by effective car number.
 
     Results are cleaned over every row of the race first (leader and lapped
     times need the whole race), restricted to races that also have pit
     summaries; NULL numbers never match and duplicates on either side
-    multiply, as an inner equi-join does.
+    multiply, as an inner equi-join does.  Result columns named in ``carry`` are
+    added to the merged ones.
     """
     pit = numbered_pit_rows(summary, rules)
     pit_races = pit.select(*RACE).distinct()
     res = results.join(pit_races, RACE, "left_semi")
-    cleaned = clean_results(res, RACE, truncate_gaps, carry=("no_raw",)).withColumn("number", leading_int("no_raw"))
+    cleaned = clean_results(res, RACE, truncate_gaps, carry=("no_raw", *carry)).withColumn("number", leading_int("no_raw"))
     pit = pit.select(
         *RACE,
         "driver_id",
@@ -147,7 +150,24 @@ def merge_races(summary: DataFrame, results: DataFrame, rules: DataFrame, trunca
         "number",
     )
     joined = pit.join(cleaned.drop("no_raw"), RACE + ["number"], "inner")
-    return joined.select(*MERGED_COLUMNS)
+    return joined.select(*MERGED_COLUMNS, *carry)
+
+
+def merged_race_details(summary: DataFrame, results: DataFrame, rules: DataFrame) -> DataFrame:
+    """Merged rows with driver name, constructor, grid place and the page's further columns.
+
+    Texts stay as extracted; a blank cell and a column that the page lacks are NULL.
+    """
+    extra = F.coalesce("extra", F.create_map().cast("map<string,string>"))
+    cell = lambda header: F.try_element_at(extra, F.lit(header))
+    text = lambda header: F.when(~is_blank(cell(header)), cell(header))
+    return merge_races(summary, results, rules, carry=("extra",)).select(
+        *MERGED_COLUMNS,
+        text("Driver").alias("driver"),
+        text("Constructor").alias("constructor"),
+        leading_int(cell("Grid")).alias("grid"),
+        F.map_filter(extra, lambda header, _: ~header.isin("Driver", "Constructor", "Grid")).alias("extra"),
+    )
 
 
 def join_orphans(summary: DataFrame, results: DataFrame, rules: DataFrame) -> DataFrame:

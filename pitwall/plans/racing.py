@@ -216,6 +216,14 @@ def merge_races(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return sinks.read_csv(spark, f"{out}/merged", schemas.MERGED)
 
 
+def merged_race_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The merged dataset with what the result page says about each car, written by season."""
+    out = out or run_dir(spark, "merged_race_details")
+    details = rc.merged_race_details(summaries(spark, root), results_table(spark, root), _rules(spark, root))
+    sinks.write_race_partitioned(details, out)
+    return spark.read.schema(details.schema).parquet(out).select(*details.columns)
+
+
 def write_merged(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "write_merged")
     sinks.write_merged(merged_table(spark, root), out)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pitwall.operators.pitstops import attach_driver_numbers, summarize_stops
-from pitwall.operators.reconcile import merge_races, paired_races, unmatched_pit_races, unmatched_result_races
+from pitwall.operators.reconcile import merge_races, merged_race_details, paired_races, unmatched_pit_races, unmatched_result_races
 from pitwall.functions.timing import stop_duration_s
 
 RESULTS = [
@@ -67,3 +67,19 @@ def test_unmatched_races(spark):
     assert [tuple(r) for r in unmatched_pit_races(summary, res).collect()] == [("f", 2022, 5, 1)]
     assert [tuple(r)[:3] for r in unmatched_result_races(summary, res).collect()] == [("f", 2022, 9)]
     assert [tuple(r) for r in paired_races(summary, res).collect()] == [("f", 2022, 1, 5, 5)]
+
+
+def test_merged_details(spark):
+    """Names and teams are made up for the test."""
+    res, summary, rules = build(spark)
+    cells = (
+        F.when(F.col("no_raw") == "7", F.create_map(*map(F.lit, ["Driver", "Bö B.[a]", "Constructor", " ", "Grid", " 4 1", "Tyre", "M"])))
+        .when(F.col("no_raw") == "1", F.create_map(F.lit("Grid"), F.lit("PL")))
+    )
+    details = merged_race_details(summary, res.withColumn("extra", cells), rules)
+    got = {r["driver_id"]: r for r in details.filter(F.col("round") == 1).collect()}
+    assert set(got) == {"ada", "bo", "di", "ed"}
+    shown = lambda r: (r["driver"], r["constructor"], r["grid"], r["extra"])
+    assert shown(got["bo"]) == ("Bö B.[a]", None, 4, {"Tyre": "M"})
+    assert shown(got["ada"]) == shown(got["di"]) == (None, None, None, {})
+    assert (got["bo"]["n_pitstops"], got["bo"]["time_s"]) == (3, 5405.123)
