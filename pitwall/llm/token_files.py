@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pitwall.llm.tables import read_table, whole_text
 from pitwall.sources.sizing import run_dir
@@ -31,6 +34,8 @@ LEVEL = 3
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 4 << 20
 CACHED_WORDS = 700_000
+SIGNS = ".,:;!?#*$%&"  # encoded apart from the letters before them
+LATIN = re.compile("[a-zà-öø-ÿß]+").fullmatch
 
 # The dictionary is trained on at most this much text, whatever the size of the corpus.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 500, 4000, 64 << 10
@@ -42,11 +47,20 @@ BLOCK_SCHEMA = (
 TOKEN_SCHEMA = "shard int, shard_start long, doc_id long, n_tokens long, ids_crc32 long"
 
 
-class Encoder:
+class ByteSigns(dict):
+    """Characters to the signs that stand for their bytes in a byte-level vocabulary."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
+class Encoder(dict):
     """Texts to arrays of token ids, each ending with ``end_id``.
 
     Where a tokenizer drops white space, words are encoded one by one and
-    remembered, which gives the same ids in a fraction of the time.
+    remembered here, which gives the same ids in a fraction of the time.  Words
+    of Latin letters alone need no splitting and go straight to the merges.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -54,39 +68,36 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
         self.end = self.dtype.type(end_id).tobytes()
-        alone = self._ids([" ", "\n", "it", ".,!?", "'s", "it.,!? 's", "it\n.,!?\n's", "|"])
-        self.by_word = alone[0] == alone[1] == b"" and b"".join(alone[2:5]) == alone[5] == alone[6] and len(alone[7]) == self.dtype.itemsize
-        self.bar = np.frombuffer(alone[7], self.dtype)[0]
-        self.known: dict[str, bytes] = {"": b""}
+        alone = self._ids([" ", "\n", "it", SIGNS, "'s", f"it{SIGNS} 's", f"it\n{SIGNS}\n's"])
+        self.by_word = alone[0] == alone[1] == b"" and b"".join(alone[2:5]) == alone[5] == alone[6]
+        self.merge, self.signs = self.tokenizer.model.tokenize, ByteSigns()
+        probes = ["it", "Whole", "Straßenbahn", "élèves", "ÑANDÚ", "øþÿ"]
+        special = any(t.content.isalpha() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.merges_latin = self.by_word and not special and [self._merged(p.lower()) for p in probes] == self._ids(probes)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; signs after a word's last letter are encoded apart from it."""
-        bare = {w: w.rstrip(".,!?") for w in words}
-        bare = {w: b if b[-1:].isalnum() else w for w, b in bare.items()}
-        new = [x for x in {part for w, b in bare.items() for part in (b, w[len(b) :])} if x not in self.known]
-        plain = [w for w in new if "|" not in w]
-        # Many words in one text, with a bar between them, are encoded faster than each alone.
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
-            ids = np.array(self.tokenizer.encode(" | ".join(part), add_special_tokens=False).ids, self.dtype)
-            data, size = ids.tobytes(), self.dtype.itemsize
-            bars = [-1, *np.flatnonzero(ids == self.bar).tolist(), len(ids)]
-            self.known.update((w, data[(a + 1) * size : b * size]) for w, a, b in zip(part, bars[:-1], bars[1:], strict=True))
-        rest = [w for w in new if "|" in w]
-        self.known.update(zip(rest, self._ids(rest)))
-        self.known.update((w, self.known[b] + self.known[w[len(b) :]]) for w, b in bare.items())
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merged(self, letters: str) -> bytes:
+        return array(self.dtype.char, [t.id for t in self.merge(letters.translate(self.signs))]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(SIGNS)
+        if bare != word and bare[-1:].isalnum():
+            ids = self[bare] + self[word[len(bare) :]]
+        elif self.merges_latin and LATIN(low := word.lower()):
+            ids = self._merged(low)
+        else:
+            ids = self._ids([word])[0]
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [x + self.end for x in self._ids(texts)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for w in set().union(*words) if w not in self.known})
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) + self.end for t in texts]
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -104,7 +115,9 @@ def _packer(shared, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary = shared.value
         key = (hash(definition), end_id)  # a worker that runs several tasks keeps its words
-        encoder = _loaded.get(key) or _loaded.setdefault(key, Encoder(definition, end_id))
+        if key not in _loaded:
+            _loaded[key] = Encoder(definition, end_id)
+        encoder = _loaded[key]
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         name, shard, start = hashlib.sha256(dictionary).hexdigest(), TaskContext.get().partitionId(), 0
         for batch in batches:

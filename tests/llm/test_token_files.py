@@ -11,7 +11,8 @@ from pitwall.llm.token_files import token_index, unpack_block, write_tokens
 
 # Made-up texts: apostrophes, special-token strings, odd white space, nulls, a very long one.
 TEXTS = ["end!\". a| b.|. it'. x!?. \"?",
-         "It's a TEST\nline", None, "", "<|endoftext|> a <|startoftext|>", " 'll we'll\t1234 \x85x é ́", "ΑΣ ΑΣ. ß", "word " * 50000]
+         "It's a TEST\nline", None, "", "<|endoftext|> a <|startoftext|>", " 'll we'll\t1234 \x85x é ́", "ΑΣ ΑΣ. ß", "word " * 50000,
+         "\u212a \u212b \u017ft \u0130x x1.5%. a.b. e\u0301t\u00c9. IT&&&.&' Stra\u00dfe\u00d7 \u1e9e."]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
