@@ -16,7 +16,7 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -43,6 +43,26 @@ CHANGE = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("pieces", pa.list_(p
 OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(CHANGE))]))
 
 
+class Starts(dict):
+    """The pieces as a tree by character: what may follow, then ids and score of the piece that ends here.
+
+    Every first character has ids: one outside the vocabulary gets those of its
+    bytes, or of the unknown piece, when it is first met.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[tuple[int, ...], int]], spell: Callable[[str], tuple[tuple[int, ...], int]]):
+        self.spell = spell
+        for piece in sorted(pieces):  # what a piece begins with comes before it
+            kids = self
+            for c in piece[:-1]:
+                kids = (kids[c] if kids is self else kids.setdefault(c, ({}, None, 0)))[0]
+            kids[piece[-1]] = ({}, *pieces[piece])
+
+    def __missing__(self, sign: str) -> tuple[dict, tuple[int, ...], int]:
+        self[sign] = ({}, *self.spell(sign))
+        return self[sign]
+
+
 class Segmenter:
     """N best segmentations under the pieces and scores of a SentencePiece model."""
 
@@ -57,14 +77,9 @@ class Segmenter:
             scores = {i: -math.log(2 - s) for i, s in scores.items()}
         # Whole numbers, so that equally good ways are exact ties.
         scores = {i: round(s * UNIT) for i, s in scores.items()}
-        self.pieces: dict[str, tuple[tuple[int, ...], int] | None] = {}
-        for i in ids:
-            piece = p.id_to_piece(i)
-            self.pieces[piece] = ((i,), scores[i])
-            for k in range(1, len(piece)):
-                self.pieces.setdefault(piece[:k], None)
         self.unseen = min(scores.values()) - UNIT
-        whole = [x for x, entry in self.pieces.items() if entry]
+        whole = {p.id_to_piece(i): ((i,), score) for i, score in scores.items()}
+        self.starts = Starts(whole, self._spelled)
         self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in whole)).findall
         self.known: dict[str, tuple[int, tuple[int, ...], int]] = {}
         self.others: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
@@ -80,41 +95,36 @@ class Segmenter:
         """For each position the pieces that end there: where they start, ids and score."""
         into: list[list] = [[] for _ in range(len(chunk) + 1)]
         for i in range(len(chunk)):
-            for j in range(i + 1, len(chunk) + 1):
-                entry = self.pieces.get(chunk[i:j], 0)
-                if entry:
-                    into[j].append((i, *entry))
-                elif j == i + 1:
-                    into[j].append((i, *self._spelled(chunk[i])))
-                if entry == 0:
-                    break
+            node, j = self.starts[chunk[i]], i + 1
+            while node:
+                if node[1]:
+                    into[j].append((i, *node[1:]))
+                node, j = node[0].get(chunk[j]) if j < len(chunk) else None, j + 1
         return into
 
     def forward(self, chunk: str) -> tuple[list[int], list[int], list]:
         """Viterbi: for each position the best and second best score of reaching it, and the last piece before it."""
-        size, find = len(chunk), self.pieces.get
+        size, starts = len(chunk), self.starts
         best, second, last = [0] + [IMPOSSIBLE] * size, [IMPOSSIBLE] * (size + 1), [None] * (size + 1)
         for i in range(size):
             here, behind = best[i], second[i]
-            for j in range(i + 1, size + 1):
-                entry = find(chunk[i:j], 0)
-                if not entry:
-                    if j == i + 1:
-                        entry = self._spelled(chunk[i])
-                    elif entry is None:
-                        continue
-                    else:
-                        break
-                ids, score = entry
-                total = here + score
-                top = best[j]
-                if total > top:
-                    other = behind + score
-                    second[j] = top if top > other else other
-                    best[j] = total
-                    last[j] = i, ids
-                elif total > second[j]:
-                    second[j] = total
+            kids, ids, score = starts[chunk[i]]
+            j = i + 1
+            while True:
+                if ids:
+                    total = here + score
+                    top = best[j]
+                    if total > top:
+                        other = behind + score
+                        second[j] = top if top > other else other
+                        best[j] = total
+                        last[j] = i, ids
+                    elif total > second[j]:
+                        second[j] = total
+                if j == size or chunk[j] not in kids:
+                    break
+                kids, ids, score = kids[chunk[j]]
+                j += 1
         return best, second, last
 
     def best(self, chunk: str) -> tuple[int, tuple[int, ...], int]:
