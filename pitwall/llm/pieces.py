@@ -78,9 +78,9 @@ class Segmenter:
         # Whole numbers, so that equally good ways are exact ties.
         scores = {i: round(s * UNIT) for i, s in scores.items()}
         self.unseen = min(scores.values()) - UNIT
-        whole = {p.id_to_piece(i): ((i,), score) for i, score in scores.items()}
-        self.starts = Starts(whole, self._spelled)
-        self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in whole)).findall
+        self.pieces = {p.id_to_piece(i): ((i,), score) for i, score in scores.items()}
+        self.starts = Starts(self.pieces, self._spelled)
+        self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in self.pieces)).findall
         self.known: dict[str, tuple[int, tuple[int, ...], int]] = {}
         self.others: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
