@@ -33,7 +33,7 @@ END_ID = 2
 LEVEL = 3
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 700_000
+CACHED_WORDS = 700_000  # in each of two generations
 SIGNS = ".,:;!?#*$%&"  # encoded apart from the letters before them
 LATIN = re.compile("[a-zà-öø-ÿß]+").fullmatch
 
@@ -68,6 +68,7 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
         self.end = self.dtype.type(end_id).tobytes()
+        self.older: dict[str, bytes] = {}
         alone = self._ids([" ", "\n", "it", SIGNS, "'s", f"it{SIGNS} 's", f"it\n{SIGNS}\n's"])
         self.by_word = alone[0] == alone[1] == b"" and b"".join(alone[2:5]) == alone[5] == alone[6]
         self.merge, self.signs = self.tokenizer.model.tokenize, ByteSigns()
@@ -79,23 +80,26 @@ class Encoder(dict):
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _merged(self, letters: str) -> bytes:
-        return array(self.dtype.char, [t.id for t in self.merge(letters.translate(self.signs))]).tobytes()
+        signs = letters if letters.isascii() else letters.translate(self.signs)
+        return array(self.dtype.char, [t.id for t in self.merge(signs)]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         bare = word.rstrip(SIGNS)
         if bare != word and bare[-1:].isalnum():
-            ids = self[bare] + self[word[len(bare) :]]
-        elif self.merges_latin and LATIN(low := word.lower()):
-            ids = self._merged(low)
-        else:
-            ids = self._ids([word])[0]
-        self[word] = ids
+            return (self.get(bare) or self._word(bare)) + self[word[len(bare) :]]
+        if self.merges_latin and LATIN(low := word.lower()):
+            return self._merged(low)
+        return self._ids([word])[0]
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.older.get(word) or self._word(word)
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [x + self.end for x in self._ids(texts)]
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)  # words that occur again move back from here
             self.clear()
         return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) + self.end for t in texts]
 
