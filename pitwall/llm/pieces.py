@@ -1,4 +1,9 @@
-"""SentencePiece encoding with the N best segmentations of every text.
+"""SentencePiece encoding, with the N best segmentations of every text beside it.
+
+A text's pieces are those of the model's own ``encode``.  A merge model finds
+them by its merges and has no probabilities, so the N best segmentations are
+ranked by scores estimated from its merge order, and the first of them can
+differ from the encoding.
 
 The possible pieces of a text form a lattice.  A forward pass (Viterbi) finds
 the best score of reaching every position; a search from the end of the text
@@ -7,7 +12,8 @@ exact, so the search (A*) touches only nodes of segmentations that it returns.
 
 No piece spans two words, nor letters and other signs (checked against the
 vocabulary), so the lattice falls apart into short chunks.  Each distinct chunk
-is searched once, and a text's best segmentations combine those of its chunks.
+is encoded and searched once, and a text's pieces and best segmentations combine
+those of its chunks.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from pitwall.llm.tables import read_table, whole_text
 
@@ -36,7 +43,7 @@ LETTER, OTHER = r"[^\W\d_²³¹]", r"(?:[\W\d_²³¹](?<!▁))"
 CHUNKS = (f"▁*{LETTER}+|▁*{OTHER}+|▁+", r"▁*[^▁]+|▁+", r"(?s).+")
 
 SCHEMA = (
-    "doc_id long, n_pieces long, score double, restored boolean, pieces array<int>,"
+    "doc_id long, n_pieces long, restored boolean, pieces array<int>, score double, best array<int>,"
     " others array<struct<score: double, changes: array<struct<at: int, n: int, pieces: array<int>>>>>"
 )
 CHANGE = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("pieces", pa.list_(pa.int32()))])
@@ -63,25 +70,34 @@ class Starts(dict):
         return self[sign]
 
 
+def without_prefix(model: bytes) -> bytes:
+    """The same model for text that is normalised already: it adds and removes no white space."""
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+    proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
+    return proto.SerializeToString()
+
+
 class Segmenter:
-    """N best segmentations under the pieces and scores of a SentencePiece model."""
+    """A SentencePiece model's own encoding, and the N best segmentations under its pieces and scores."""
 
     def __init__(self, model: bytes, n: int = N_BEST):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.encode_chunk = sentencepiece.SentencePieceProcessor(model_proto=without_prefix(model)).encode
         self.n = n
         p = self.processor
         ids = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
         scores = {i: p.get_score(i) for i in ids}
         if min(scores.values()) < -1000:
             # Merge ranks instead of log-probabilities: by Zipf's law the piece of rank r has a share like 1 / r.
-            scores = {i: -math.log(2 - s) for i, s in scores.items()}
+            whole = math.log(sum(1 / (2 - s) for s in scores.values()))
+            scores = {i: -math.log(2 - s) - whole for i, s in scores.items()}
         # Whole numbers, so that equally good ways are exact ties.
         scores = {i: round(s * UNIT) for i, s in scores.items()}
         self.unseen = min(scores.values()) - UNIT
         self.pieces = {p.id_to_piece(i): ((i,), score) for i, score in scores.items()}
         self.starts = Starts(self.pieces, self._spelled)
         self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in self.pieces)).findall
-        self.known: dict[str, tuple[int, tuple[int, ...], int]] = {}
+        self.known: dict[str, tuple[int, tuple[int, ...], int, tuple[int, ...]]] = {}
         self.others: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
     def _spelled(self, sign: str) -> tuple[tuple[int, ...], int]:
@@ -157,11 +173,8 @@ class Segmenter:
                 heapq.heappush(heap, (-(behind + score + best[start]), start, order, behind + score, (ids, path)))
         return found
 
-    def segment(self, text: str) -> list[tuple[float, list]]:
-        """The best segmentation (score, pieces), then others as (score, changes to the best).
-
-        A change replaces the ``n`` pieces from place ``at`` by others.
-        """
+    def read(self, text: str) -> tuple[list[str], list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]]:
+        """The chunks of a text, and for each what ``best`` says and the model's own pieces."""
         known, chunks = self.known, self.cut(self.processor.normalize(text))
         if len(known) > CACHED_CHUNKS:
             known.clear()
@@ -170,10 +183,29 @@ class Segmenter:
         for k, entry in enumerate(entries):
             if entry is None:
                 chunk = chunks[k]
-                entries[k] = known[chunk] = known.get(chunk) or self.best(chunk)
+                entries[k] = known.get(chunk)
+                if entries[k] is None:
+                    score, ids, loss = self.best(chunk)
+                    own = tuple(self.encode_chunk(chunk))
+                    entries[k] = known[chunk] = score, ids, loss, ids if own == ids else own
+        return chunks, entries
+
+    def encode(self, text: str) -> list[int]:
+        """The pieces that the model itself gives the text."""
+        return own_pieces(self.read(text)[1])
+
+    def segment(self, text: str) -> list[tuple[float, list]]:
+        """The best segmentation (score, pieces), then others as (score, changes to the best).
+
+        A change replaces the ``n`` pieces from place ``at`` by others.
+        """
+        return self.combine(*self.read(text))
+
+    def combine(self, chunks: list[str], entries: list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]) -> list[tuple[float, list]]:
+        """What ``segment`` returns, from what ``read`` found."""
         if not entries:
             return [(0.0, [])]
-        scores, found, losses = zip(*entries)
+        scores, found, losses, _ = zip(*entries)
         total, ids = sum(scores), list(chain.from_iterable(found))
         # Only the chunks that lose least by their second way can be in the n best.
         cheapest, losses = [], list(losses)
@@ -190,6 +222,10 @@ class Segmenter:
         return [(total / UNIT, ids), *(((total - lost) / UNIT, sorted(changes)) for lost, changes in mixes[1:])]
 
 
+def own_pieces(entries: list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]) -> list[int]:
+    return list(chain.from_iterable([e[3] for e in entries]))
+
+
 def apply_changes(pieces: list[int], changes: list[tuple[int, int, tuple[int, ...]]]) -> list[int]:
     """Another segmentation, from the best one and its changes."""
     out, last = [], 0
@@ -210,15 +246,16 @@ def _encoder(model, n: int):
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 texts = part.column(1).to_pylist()
-                found = [segmenter.segment(t) for t in texts]
-                best = [f[0][1] for f in found]
-                restored = [d == t for d, t in zip(segmenter.processor.decode(best), texts)]
+                read = [segmenter.read(t) for t in texts]
+                own = [own_pieces(entries) for _, entries in read]
+                found = [segmenter.combine(*r) for r in read]
+                restored = [d == t for d, t in zip(segmenter.processor.decode(own), texts)]
                 others = [[{"score": s, "changes": [{"at": a, "n": n, "pieces": p} for a, n, p in c]} for s, c in f[1:]] for f in found]
                 columns = [
-                    part.column(0), pa.array(map(len, best), pa.int64()), pa.array([f[0][0] for f in found], pa.float64()),
-                    pa.array(restored, pa.bool_()), pa.array(best, pa.list_(pa.int32())), pa.array(others, OTHERS),
+                    part.column(0), pa.array(map(len, own), pa.int64()), pa.array(restored, pa.bool_()), pa.array(own, pa.list_(pa.int32())),
+                    pa.array([f[0][0] for f in found], pa.float64()), pa.array([f[0][1] for f in found], pa.list_(pa.int32())), pa.array(others, OTHERS),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "score", "restored", "pieces", "others"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "restored", "pieces", "score", "best", "others"])
 
     return encode
 
@@ -226,9 +263,11 @@ def _encoder(model, n: int):
 def encode_pieces(docs: DataFrame, model_path: str | None = None, n: int = N_BEST, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Encode every text; one row per input row.
 
-    Returns doc_id, n_pieces, score, pieces of the best segmentation, up to
-    ``n - 1`` others as changes to it, and ``restored``: whether decoding the
-    pieces gives the text back.  Null texts count as empty and have no pieces.
+    Returns doc_id, n_pieces, ``restored`` (whether decoding the pieces gives
+    the text back) and pieces, which are those of the model's own encoding.
+    Beside them stand the ``n`` best segmentations by score: score and pieces
+    (``best``) of the first, and ``others`` as changes to it (see
+    ``apply_changes``).  Null texts count as empty and have no pieces.
     ``model_path`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:

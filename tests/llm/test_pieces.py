@@ -1,4 +1,4 @@
-"""N best segmentations against listing all of them; decoding gives texts back."""
+"""Encoding against the model's own, N best segmentations against listing all of them; decoding gives texts back."""
 
 import os
 
@@ -35,6 +35,21 @@ def test_best_of_all_segmentations(segmenter, text):
     assert {segmenter.processor.decode(list(ids)) for _, ids in found} == {text}
 
 
+def test_pieces_are_the_models_own(spark, segmenter, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    # Made-up texts with signs outside the vocabulary and odd white space.
+    odd = [(-1, "der, are  ▁ the\n\n x²³ "), (-2, "\x00é\t日本 🂡"), (-3, "ab" * 3000)]
+    docs = docs.union(spark.createDataFrame(odd, docs.schema))
+    own = {r.doc_id: segmenter.processor.encode(r.text or "") for r in docs.collect()}
+    assert {r.doc_id: r.pieces for r in encode_pieces(docs).collect()} == own
+    assert all(segmenter.encode(t) == own[i] for i, t in odd)
+
+
+@pytest.mark.parametrize("word", ["der", "are"])
+def test_common_words_stay_whole(segmenter, word):
+    assert segmenter.segment(word)[0][1] == [segmenter.processor.piece_to_id("▁" + word)]
+
+
 def test_whole_texts_come_back(spark):
     # Made-up texts with signs outside the vocabulary, odd white space and one very long word.
     texts = ["Hello world,\n\nnew  line ", "", None, "\x00é\t日本 🂡", "ab" * 30000, "word " * 20000]
