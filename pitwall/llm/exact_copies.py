@@ -125,11 +125,18 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
 
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents that ``mark_copies`` keeps, with all their columns."""
+    """One row of each text, with all its columns.
+
+    It is one with the smallest id; which one, if several rows share that id or
+    if none has an id, is not defined.
+    """
     groups = copy_groups(docs, docs.select(F.xxhash64(normalised(text)).alias("fingerprint")), text, doc_id)
     rows = docs.select(F.struct("*").alias("row"), F.sha2(normalised(text), 256).alias("text_sha256"))
-    kept = F.col("group_size").isNull() | F.col(f"row.{doc_id}").eqNullSafe(F.col("keep_id"))
-    return rows.join(groups, "text_sha256", "left").where(kept).select("row.*")
+    alone = F.col("group_size").isNull()
+    rows = rows.join(groups, "text_sha256", "left").where(alone | F.col(f"row.{doc_id}").eqNullSafe(F.col("keep_id")))
+    rows = stored(rows.select("row", F.when(~alone, F.col("text_sha256")).alias("repeated")), "first-copies")
+    # Only texts that occur more than once can have several rows left.
+    return rows.where("repeated is null").union(rows.where("repeated is not null").dropDuplicates(["repeated"])).select("row.*")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

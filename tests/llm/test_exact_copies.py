@@ -36,6 +36,14 @@ def test_kept_documents_have_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 6, 7, 9]
 
 
+def test_one_row_stays_of_each_text(spark):
+    # Made-up rows: one read in twice, one whose text has no ids at all, and one id with two texts.
+    rows = [(1, "a b", "x"), (1, "a  b", "y"), (2, "a b", "x"), (None, "c", "x"), (None, "c", "x"), (3, "d", "x"), (3, "e", "x"), (None, "f", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [(r.doc_id, " ".join(r.text.split())) for r in drop_copies(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "a b"), (3, "d"), (3, "e"), (None, "c"), (None, "f")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert mark_copies(docs).count() == 0 and drop_copies(docs).count() == 0
