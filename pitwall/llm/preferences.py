@@ -46,28 +46,29 @@ def preference_texts(chosen: DataFrame, rejected: DataFrame, assistant: str = "a
     0 alone for conversations of up to 500 turns; the parts of a longer one
     follow each other.
 
-    A null role or text counts as empty when written and equals only null.  Of
-    rows that repeat a turn the first by role and text counts.  Turns without a
-    number come first, as one turn.  A conversation without a partner has an
-    empty prompt and an empty other side; equal conversations are all prompt.
+    A null role or text counts as empty when written and equals only null.  A
+    turn with several roles or texts has them all, in order of role and text;
+    only identical rows count once.  Turns without a number come first, in that
+    order too.  A conversation without a partner has an empty prompt and an
+    empty other side; equal conversations are all prompt.
     """
-    turn = F.struct(F.col("role").isNull().alias("r"), F.col("role").alias("role"), F.col("text").isNull().alias("t"), F.col("text").alias("text"))
+    said = ["turn", "role", "text"]
     sides = [
-        df.select("pair_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), F.lit(s).alias("side"), turn.alias("said"))
+        df.select("pair_id", F.col("turn").cast("long").alias("turn"), "role", "text", F.lit(s == "c").alias("c"), F.lit(s == "r").alias("r"))
         for s, df in (("c", chosen), ("r", rejected))
     ]
-    of = lambda s: F.min(F.when(F.col("side") == s, F.col("said")))
-    turns = sides[0].union(sides[1]).groupBy("pair_id", "turn").agg(of("c").alias("c"), of("r").alias("r"))
+    turns = sides[0].union(sides[1]).groupBy("pair_id", *said).agg(F.max("c").alias("c"), F.max("r").alias("r"))
+    turns = turns.select("pair_id", F.struct(*said).alias("said"), "c", "r")
     # The first difference of each pair is a minimum, which needs no order within the pair.
-    split = turns.groupBy(F.col("pair_id").alias("in_pair")).agg(F.min(F.when(~F.col("c").eqNullSafe(F.col("r")), F.col("turn"))).alias("split"))
+    split = turns.groupBy(F.col("pair_id").alias("in_pair")).agg(F.min(F.when(F.col("c") != F.col("r"), F.col("said"))).alias("split"))
     turns = turns.join(split, F.col("pair_id").eqNullSafe(F.col("in_pair")))
-    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    piece = lambda s, when: F.when(when & F.col(s).isNotNull(), F.struct("turn", F.col(s)["role"].alias("role"), _rendered(F.col(s)).alias("text")))
+    shared = F.col("split").isNull() | (F.col("said") < F.col("split"))
     pieces = turns.select(
-        "pair_id", F.floor(F.greatest("turn", F.lit(0)) / PART_TURNS).alias("part"),
-        piece("c", shared).alias("p"), piece("c", ~shared).alias("c"), piece("r", ~shared).alias("r"),
+        "pair_id", F.floor(F.greatest("said.turn", F.lit(0)) / PART_TURNS).alias("part"),
+        F.when(shared, F.col("said")).alias("p"), F.when(~shared & F.col("c"), F.col("said")).alias("c"), F.when(~shared & F.col("r"), F.col("said")).alias("r"),
     )
-    parts = pieces.groupBy("pair_id", "part").agg(*(F.sort_array(F.collect_list(s)).alias(s) for s in "pcr"))
+    written = lambda s: F.transform(F.sort_array(F.collect_list(s)), lambda t: F.struct(t["role"].alias("role"), _rendered(t).alias("text")))
+    parts = pieces.groupBy("pair_id", "part").agg(*(written(s).alias(s) for s in "pcr"))
     return parts.select(
         "pair_id", "part",
         F.array_join(F.transform("p", lambda t: t["text"]), "").alias("prompt"),

@@ -27,6 +27,22 @@ def test_common_turns_become_the_prompt(spark):
     assert preferences.preference_texts(*(f.limit(0) for f in frames)).count() == 0
 
 
+def test_no_text_of_a_turn_is_lost(spark):
+    # Made-up turns: a turn with several texts, one row read in twice, and a conversation without numbers.
+    start = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "user", None)]
+    loose = [(2, None, "user", "hi"), (2, None, "assistant", "hello"), (2, None, "user", "more?")]
+    chosen = [*start, (1, 1, "assistant", "yes"), (1, 1, "assistant", "of course"), *loose]
+    rejected = [*start[::-1], (1, 1, "assistant", "no"), *loose[:2]]
+    frames = [spark.createDataFrame(rows, SCHEMA) for rows in (chosen, rejected)]
+    found = {r.pair_id: r for r in preferences.preference_texts(*frames).collect()}
+    written = lambda *said: "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in said)
+    assert found[1].prompt == written(("user", ""), ("user", "a"), ("user", "b")) and found[1].n_prompt_turns == 3
+    assert found[1].chosen.text == written(("assistant", "of course"), ("assistant", "yes"))
+    assert found[1].rejected.text == written(("assistant", "no"))
+    assert found[2].prompt == written(("assistant", "hello"), ("user", "hi"))
+    assert (found[2].chosen.text, found[2].rejected.text) == (written(("user", "more?")), "")
+
+
 def test_long_conversations_come_in_parts(spark, monkeypatch):
     monkeypatch.setattr(preferences, "PART_TURNS", 4)
     said = [f"t{i}" for i in range(11)]
