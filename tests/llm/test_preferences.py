@@ -51,3 +51,18 @@ def test_long_conversations_come_in_parts(spark, monkeypatch):
     assert [r.part for r in rows] == [0, 1, 2]
     whole = "".join(r.prompt for r in rows) + "".join(r.chosen.text for r in rows)
     assert whole == "".join(f"<|{'assistant' if i % 2 else 'user'}|>\n{t}<|end|>\n" for i, t in enumerate([*said, "good"]))
+
+
+def test_parts_are_cut_by_place_and_join_again(spark, monkeypatch):
+    # Made-up turns, numbered from 1 with gaps; the rejected side goes on for longer.
+    chosen = [(1, 1 + 7 * i, role, text) for _, i, role, text in turns(1, "hi", "hello", "more?", "yes")]
+    rejected = [*chosen[:3], *((1, 22 + 7 * i, "assistant", f"no {i}") for i in range(6))]
+    frames = [spark.createDataFrame(rows, SCHEMA) for rows in (chosen, rejected)]
+    (whole,) = preferences.preference_texts(*frames).collect()
+    monkeypatch.setattr(preferences, "PART_TURNS", 4)
+    parts = preferences.preference_texts(*frames)
+    rows = parts.orderBy("part").collect()
+    assert [(r.part, r.n_prompt_turns, len(r.chosen.learn), len(r.rejected.learn)) for r in rows] == [(0, 3, 1, 1), (1, 0, 0, 4), (2, 0, 0, 1)]
+    (again,) = preferences.join_parts(parts).collect()
+    assert again == (whole.pair_id, whole.prompt, whole.chosen, whole.rejected, 3)
+    assert [again.rejected.text[s.start : s.end] for s in again.rejected.learn] == [f"no {i}<|end|>" for i in range(6)]
