@@ -260,6 +260,11 @@ def _encoder(model, n: int):
     return encode
 
 
+def _shared_model(df: DataFrame, path: str | None):
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode_pieces(docs: DataFrame, model_path: str | None = None, n: int = N_BEST, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Encode every text; one row per input row.
 
@@ -270,12 +275,27 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, n: int = N_BES
     ``apply_changes``).  Null texts count as empty and have no pieces.
     ``model_path`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
-    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    model = _shared_model(docs, model_path)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     return texts.mapInArrow(_encoder(model, n), SCHEMA)
 
 
+def _decoder(model):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        for batch in batches:
+            texts = processor.decode([ids or [] for ids in batch.column(1).to_pylist()]) if len(batch) else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return decode
+
+
+def decode_pieces(df: DataFrame, model_path: str | None = None, pieces: str = "pieces", doc_id: str = "doc_id") -> DataFrame:
+    """The texts (doc_id, text) of stored pieces, one row per input row; null pieces give an empty text."""
+    rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(pieces).cast("array<int>").alias("pieces"))
+    return rows.mapInArrow(_decoder(_shared_model(df, model_path)), "doc_id long, text string")
+
+
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of all ``documents``."""
     return encode_pieces(read_table(spark, root, "documents"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pitwall.llm.pieces import UNIT, Segmenter, apply_changes, encode_pieces
+from pitwall.llm.pieces import UNIT, Segmenter, apply_changes, decode_pieces, encode_pieces
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,6 @@ def test_whole_texts_come_back(spark):
     assert len(rows) == len(texts) + 2 and all(r.restored for r in rows)
     assert {r.doc_id: r.n_pieces for r in rows}[1] == 0 == {r.doc_id: r.n_pieces for r in rows}[2]
     assert encode_pieces(docs.limit(0)).count() == 0
+    for column in ("pieces", "best"):
+        decoded = decode_pieces(encode_pieces(docs), pieces=column).collect()
+        assert sorted(map(tuple, decoded), key=str) == sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=str)
