@@ -18,17 +18,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.batches import portions
 from pitwall.llm.tables import read_table, stored
 from pitwall.llm.words import BASE, byte_table, hash_words, mix, text_bytes
 
 BLANKS, PIECE_ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 27
-PORTION_BYTES = 8 << 20
 PENDING = 6_000_000
 SCORE = "(1000000 * cast(a as decimal(38,0)) * a) div (cast(l as decimal(38,0)) * r)"
 
@@ -38,17 +37,6 @@ _LOWER = np.where(_IS_WORD, _WORDS - np.uint64(1), 0).astype(np.uint8)
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Languages and texts in portions of bounded size; one longer text is a portion of its own."""
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        at = 0
-        while at < len(sizes):
-            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + PORTION_BYTES, "right")))
-            yield batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at)
-            at = end
-
-
 class Windows:
     """All words of some texts, and a hash for every phrase of up to ``longest`` words in one piece."""
 
@@ -99,8 +87,8 @@ def _phrase_counter(longest: int, least: int, block_bits: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
-        for langs, texts in portions(batches):
-            found = Windows(langs.dictionary_encode(), texts, longest)
+        for part in portions(batches):
+            found = Windows(part.column("lang").dictionary_encode(), part.column("text"), longest)
             for hashes, inside in zip(found.hashes, found.inside):
                 waiting.append(hashes[inside] >> np.uint64(32 - block_bits))
                 n += len(waiting[-1])
@@ -146,9 +134,9 @@ def _window_reader(longest: int, bits, filter_bits: int):
     names = ["lang", *(f"w{k + 1}" for k in range(longest)), "n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in portions(batches):
-            langs = langs.dictionary_encode()
-            found = Windows(langs, texts, longest)
+        for part in portions(batches):
+            langs = part.column("lang").dictionary_encode()
+            found = Windows(langs, part.column("text"), longest)
             length, key = np.zeros(len(found.starts), np.int8), langs.indices.to_numpy()[found.owner].astype(np.uint64)
             for k in range(longest):
                 at = found.hashes[k] >> np.uint64(64 - filter_bits)

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from pitwall.llm import batches
 from pitwall.llm import phrases as ph
 
 
@@ -44,16 +47,32 @@ def made_up_rows():
     return rows + [("en", None), (None, ""), ("en", " .,\n"), ("fr", "word"), ("", "q r " * 12), ("en", "new york " * 3000)] + [rows[0]] * 3
 
 
-@pytest.mark.parametrize("longest, filter_bits, portion", [(3, 27, 8 << 20), (3, 8, 500), (4, 14, 8 << 20), (2, 16, 3000)])
-def test_equals_plain_count(spark, monkeypatch, longest, filter_bits, portion):
-    monkeypatch.setattr(ph, "PORTION_BYTES", portion)
-    monkeypatch.setattr(ph, "PENDING", 2000)
+@pytest.mark.parametrize("longest, filter_bits", [(3, 27), (3, 8), (4, 14), (2, 16)])
+def test_equals_plain_count(spark, longest, filter_bits):
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "z", 1) for r in rows], "lang string, text string, w1 string, n int").repartition(3)
     got = ph.collocations(docs, longest, least=5, top=40, covered=50, filter_bits=filter_bits).collect()
     assert len(got) > 20 and sorted(map(tuple, got)) == plain(rows, longest, 5, 40, 50)
 
 
+def test_parts_add_up(monkeypatch):
+    rows = made_up_rows()
+    table = pa.table({"lang": [lang or "und" for lang, _ in rows], "text": pa.array([t for _, t in rows], pa.string())})
+
+    def counted():
+        total = Counter()
+        for batch in ph._phrase_counter(3, 100, 4)(iter(table.to_batches())):
+            for row in batch.to_pylist():
+                rest = np.frombuffer(row["rest"], np.uint32).tolist()
+                total.update({(row["block"], r): c for r, c in zip(rest, row["counts"])})
+        return {k: min(c, 100) for k, c in total.items()}
+
+    whole = counted()
+    monkeypatch.setattr(ph, "PENDING", 300)
+    monkeypatch.setattr(batches, "PORTION_BYTES", 500)
+    assert whole == counted() and len(whole) > 500
+
+
 def test_counts_beyond_64_bits(spark):
     # Products of these made-up counts pass 64 bits.
     row = spark.createDataFrame([(3_000_000_000, 4_000_000_000, 5_000_000_000)], "a long, l long, r long")
