@@ -153,9 +153,11 @@ def upper_bounds(items: Items, n_slices: int, lengths: np.ndarray, slices: np.nd
         found = found[where] if held is None else found[where] & held
         some = found.any(axis=1)
         words, item, held = words[some], item[some], found[some]
-        if not len(words):
+        if not len(words) or places > lengths.max():
             break
-        gain = items.gain(PLACES[level + 1] - 1, lengths) - (items.gain(places - 1, lengths) if level else 0)
+        # Until the next level speaks for more, a word has fewer places than that, and never more than the text has words.
+        most = np.minimum(PLACES[level + 1] - 1 if level + 1 < len(PLACES) else lengths, lengths)
+        gain = items.gain(most, lengths) - items.gain(np.minimum(places - 1, lengths), lengths)
         step = max(1, (1 << 22) // len(lengths))
         for a in range(0, len(words), step):
             weighted = np.unpackbits(held[a : a + step], axis=1, count=len(lengths)) * items.weights[words[a : a + step], None]
