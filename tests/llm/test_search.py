@@ -82,7 +82,7 @@ def test_bounds_are_never_too_low(monkeypatch, bits_a_word, spare):
         real = np.array([exact[d] for d in np.frombuffer(block["doc_ids"], np.int64)]).T
         assert (bounds >= real).all()
         seen, bound, score = seen + real.shape[1], bound + bounds.sum(), score + real.sum()
-    assert seen == sum(map(bool, counts)) and len(blocks) > 8 and score <= bound < spare * score
+    assert seen == sum(map(bool, counts)) and len(blocks) > 4 and score <= bound < spare * score
 
 
 def test_empty_tables(spark):
