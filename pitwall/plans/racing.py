@@ -15,7 +15,8 @@ from pitwall.operators import pitstops as ps
 from pitwall.operators import reconcile as rc
 from pitwall.plans.pages import RACE, extract_results, extraction_report_of, results_table, season_calendar
 from pitwall.sources import archive, sinks, tables
-from pitwall.sources.sizing import run_dir, work_dir
+from pitwall.sources.season_table import SeasonTable
+from pitwall.sources.sizing import run_dir, stored, work_dir
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -188,38 +189,69 @@ def driver_number_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paired_races(spark: SparkSession, root: str) -> DataFrame:
-    return rc.paired_races(summaries(spark, root), results_table(spark, root))
+    return rc.paired_races(*merge_inputs(spark, root)[:2])
 
 
 def unmatched_pit_races(spark: SparkSession, root: str) -> DataFrame:
-    return rc.unmatched_pit_races(summaries(spark, root), results_table(spark, root))
+    return rc.unmatched_pit_races(*merge_inputs(spark, root)[:2])
 
 
 def unmatched_result_races(spark: SparkSession, root: str) -> DataFrame:
-    return rc.unmatched_result_races(summaries(spark, root), results_table(spark, root))
+    return rc.unmatched_result_races(*merge_inputs(spark, root)[:2])
+
+
+def merge_inputs(spark: SparkSession, root: str, seasons=pl.DEFAULT_SEASONS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pit summaries, result rows and number rules.
+
+    The first two are computed once and stored, since a merge reads them several
+    times: for size checks, for the races both cover, and for each output.
+    """
+    summary = stored(ps.pit_summaries(_payloads(spark, root), seasons), "summaries")
+    return summary, stored(results_table(spark, root), "results"), _rules(spark, root)
 
 
 def merged_table(spark: SparkSession, root: str, truncate_gaps: bool = False) -> DataFrame:
-    """The merged dataset computed straight from the raw tables, without writing."""
-    return rc.merge_races(summaries(spark, root), results_table(spark, root), _rules(spark, root), truncate_gaps)
+    """The merged dataset from the raw tables."""
+    return rc.merge_races(*merge_inputs(spark, root), truncate_gaps)
 
 
 def merge_races(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merged rows; writes them in export order plus the two unmatched race lists."""
     out = out or run_dir(spark, "merge_races")
-    summary = summaries(spark, root)
-    results = results_table(spark, root)
-    merged = rc.merge_races(summary, results, _rules(spark, root))
-    sinks.write_merged(merged, f"{out}/merged")
+    summary, results, rules = merge_inputs(spark, root)
+    sinks.write_merged(rc.merge_races(summary, results, rules), f"{out}/merged")
     sinks.write_parquet(rc.unmatched_pit_races(summary, results), f"{out}/pit_only_races")
     sinks.write_parquet(rc.unmatched_result_races(summary, results), f"{out}/results_only_races")
     return sinks.read_csv(spark, f"{out}/merged", schemas.MERGED)
 
 
+def season_backfill(spark: SparkSession, root: str, seasons=(2016, 2017, 2018), out: str | None = None) -> DataFrame:
+    """Build the merged table for the default seasons, then add the given ones to it."""
+    table = SeasonTable(spark, f"{out or run_dir(spark, 'season_backfill')}/merged", schemas.MERGED)
+    table.replace(merged_table(spark, root))
+    backfill_seasons(spark, root, table, seasons)
+    return table.read()
+
+
+def backfill_seasons(spark: SparkSession, root: str, table: SeasonTable, seasons) -> list[int]:
+    """Merge the given seasons (years as numbers or text) into the stored table and leave all others as they are.
+
+    Whatever the table holds for a given season is replaced.  Returns, and writes
+    to ``seasons-without-data`` beside the table, the given seasons for which no
+    championship has a usable last-round answer; they hold no rows afterwards.
+    """
+    seasons = sorted({int(s) for s in seasons})
+    answered = pl.season_rounds(_payloads(spark, root), seasons).select("season").distinct().collect()
+    missing = sorted(set(seasons) - {r.season for r in answered})
+    table.replace(rc.merge_races(*merge_inputs(spark, root, seasons)), seasons)
+    sinks.write_parquet(spark.createDataFrame([(s,) for s in missing], "season int"), f"{table.path}-seasons-without-data")
+    return missing
+
+
 def merged_race_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The merged dataset with what the result page says about each car, written by season."""
     out = out or run_dir(spark, "merged_race_details")
-    details = rc.merged_race_details(summaries(spark, root), results_table(spark, root), _rules(spark, root))
+    details = rc.merged_race_details(*merge_inputs(spark, root))
     sinks.write_race_partitioned(details, out)
     return spark.read.schema(details.schema).parquet(out).select(*details.columns)
 
@@ -235,11 +267,11 @@ def order_merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return rc.join_orphans(summaries(spark, root), results_table(spark, root), _rules(spark, root))
+    return rc.join_orphans(*merge_inputs(spark, root))
 
 
 def duplicate_car_numbers(spark: SparkSession, root: str) -> DataFrame:
-    return rc.duplicate_car_numbers(summaries(spark, root), results_table(spark, root), _rules(spark, root))
+    return rc.duplicate_car_numbers(*merge_inputs(spark, root))
 
 
 def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -304,6 +336,20 @@ def archive_merge_from_files(spark: SparkSession, root: str, out: str | None = N
     return spark.read.schema(schemas.MERGED).parquet(f"{out}/merged").select(*schemas.names(schemas.MERGED))
 
 
+def archive_folder_merge(spark: SparkSession, folder: str, rules: DataFrame, out: str | None = None) -> DataFrame:
+    """Merge a folder of per-race CSV files and list the files that found no partner.
+
+    The merged table is written as CSV with a header.  A folder that doesn't
+    exist is an error.
+    """
+    out = out or run_dir(spark, "archive_folder_merge")
+    merged, api_only, wiki_only = archive_merge(stored(archive.read_archive_dir(spark, folder), "archive-files"), rules)
+    sinks.write_parquet(api_only, f"{out}/api_only_files")
+    sinks.write_parquet(wiki_only, f"{out}/wiki_only_files")
+    sinks.write_merged(merged, f"{out}/merged")
+    return sinks.read_csv(spark, f"{out}/merged", schemas.MERGED)
+
+
 def union_races(spark: SparkSession, root: str) -> DataFrame:
     live = merged_table(spark, root)
     arch, _, _ = archive_merge(_files(spark, root), _rules(spark, root))

@@ -63,6 +63,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of the work folder and read back.
+
+    Later steps read its files instead of computing it again, and their size
+    tells the planner which joins can broadcast it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables: ``spark.checkpoint.dir``.
 

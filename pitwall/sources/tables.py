@@ -8,6 +8,7 @@ WIKI_PAGES = "wiki_pages"
 API_PAYLOADS = "api_payloads"
 PIT_EVENTS = "pit_events"
 RACE_FILES = "race_files"
+RACE_EXPORTS = "race_exports"
 NUMBER_RULES = "number_rules"
 
 
@@ -36,5 +37,9 @@ def race_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RACE_FILES)
 
 
+def race_exports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, RACE_EXPORTS)
+
+
 def number_rules(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, NUMBER_RULES)
