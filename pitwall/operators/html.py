@@ -197,8 +197,16 @@ def latest_job_tables(pages: DataFrame) -> DataFrame:
     so only they (never the page's other tables or its links) are shuffled.
     Returns ``url, page_id, fetched_at, has_wikitable, tables``.
     """
-    narrowed = narrow_to_jobs(parsed_fetches(pages, with_links=False))
-    return latest_per_url(narrowed, ["page_id", "fetched_at", "has_wikitable", "tables"])
+    return latest_jobs(job_fetches(pages))
+
+
+def job_fetches(pages: DataFrame) -> DataFrame:
+    """``latest_job_tables`` before the per-url pick: one row per successful fetch."""
+    return narrow_to_jobs(parsed_fetches(pages, with_links=False))
+
+
+def latest_jobs(fetches: DataFrame) -> DataFrame:
+    return latest_per_url(fetches, ["page_id", "fetched_at", "has_wikitable", "tables"])
 
 
 def narrow_to_jobs(parsed: DataFrame) -> DataFrame:

@@ -41,7 +41,11 @@ def extract_results(spark: SparkSession, pages: DataFrame) -> Extraction:
     branches.
     """
     work_dir(spark)
-    parsed = html.latest_job_tables(pages).transform(checkpointed)
+    return extraction_of(html.latest_job_tables(pages).transform(checkpointed))
+
+
+def extraction_of(parsed: DataFrame) -> Extraction:
+    """The same from tables that were parsed before; ``parsed`` has one row per url."""
     calendar = html.season_calendar(parsed)
     chosen = html.race_classification_tables(parsed)
     rows = html.classification_rows(chosen).withColumnRenamed("url", "report_url")
