@@ -1,12 +1,16 @@
 """Near copies against a brute-force comparison of all pairs; components against union-find."""
 
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pitwall.llm import near_copies as nc
 from pitwall.llm.components import connected_components
+from pitwall.llm.key_filter import key_filter
+from pitwall.llm.tables import stored, temporary_tables
 
 
 def brute_force(rows, size, percent):
@@ -46,12 +50,45 @@ def family_rows():
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("block", [nc.BLOCK_SHINGLES, 2000])
-def test_equals_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(nc, "BLOCK_SHINGLES", block)
+@pytest.mark.parametrize("percent, shingles, texts", [(85, nc.BLOCK_SHINGLES, nc.BLOCK_TEXTS), (85, 2000, 2000), (80, nc.BLOCK_SHINGLES, 15), (60, 10**9, 2000)])
+def test_equals_brute_force(spark, monkeypatch, percent, shingles, texts):
+    monkeypatch.setattr(nc, "BLOCK_SHINGLES", shingles)
+    monkeypatch.setattr(nc, "BLOCK_TEXTS", texts)
     rows = family_rows()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, band string")
-    assert set(map(tuple, nc.near_copy_components(docs, size=3, percent=85).collect())) == brute_force(rows, 3, 85)
+    assert set(map(tuple, nc.near_copy_components(docs, size=3, percent=percent).collect())) == brute_force(rows, 3, percent)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_pairs_at_the_limit_are_found(percent):
+    """20,000 pairs of made-up sets just at the similarity: all share a band, and their sketches are close enough."""
+    plan, rng = nc.Bands.of(percent), np.random.default_rng(percent)
+    n, pairs = 2 * percent, 20_000
+    # Of all samples, those that fall on a common shingle agree; this is what the similarity means.
+    agree = rng.random((pairs, plan.samples)) < n / 200
+    one = rng.integers(0, 2**32, (pairs, plan.samples), dtype=np.uint64)
+    other = np.where(agree, one, rng.integers(0, 2**32, one.shape, dtype=np.uint64))
+    assert (nc.band_keys(one, plan) == nc.band_keys(other, plan)).any(axis=1).all()
+    apart = np.bitwise_count((nc.odd_sketches(one) ^ nc.odd_sketches(other)).view(np.uint64)).sum(axis=1)
+    assert apart.max() <= plan.most_bits
+
+
+def test_key_filter(spark):
+    keys = spark.createDataFrame([(i * 7,) for i in range(500)] + [(None,)], "k long")
+    rows = spark.range(5000).select("id", key_filter(keys)("id").alias("maybe"))
+    passed = {r.id for r in rows.where("maybe").collect()}
+    assert passed >= set(range(0, 3500, 7)) and len(passed) < 510
+    assert rows.where("maybe is null").count() == 0
+    assert not spark.range(5).where(key_filter(keys.limit(0))("id")).count()
+
+
+def test_temporary_tables_are_emptied(spark):
+    with temporary_tables(spark):
+        gone, kept = stored(spark.range(5), "gone"), stored(spark.range(6), "kept", keep=True)
+        assert gone.count() == 5
+    read = lambda df: spark.read.parquet(df.inputFiles()[0].rsplit("/", 1)[0]).count()
+    assert kept.count() == 6 and read(kept) == 6
+    assert sum(spark.read.parquet(f.rsplit("/", 1)[0]).count() for f in gone.inputFiles()[:1] if os.path.exists(f.removeprefix("file://"))) == 0
 
 
 def test_odd_rows(spark):
