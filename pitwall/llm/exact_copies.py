@@ -1,9 +1,10 @@
 """Exact copies of documents, found with counting quotient filters.
 
 Texts are equal when they are identical after each run of white space becomes
-one space.  Every partition puts the 64-bit fingerprints of its texts into a
-counting quotient filter: a fingerprint's upper bits (the quotient) choose a
-slot, the lower bits (the remainder) are kept in order beside a counter.
+one space.  Every partition puts the fingerprints of its texts into a counting
+quotient filter.  A fingerprint's upper bits, the quotient, aren't stored: a
+bitmap marks the quotients that occur, and the remainders follow in their order,
+with a bit on the last one of each quotient's run and a counter beside each.
 Filters of all partitions merge without loss by their sorted remainders.  Only
 texts whose fingerprint counts more than once are then compared byte by byte.
 
@@ -21,9 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.key_filter import key_filter
+from pitwall.llm.skew import join_by_group
 from pitwall.llm.tables import SPACE, read_table, stored, whole_text
 
-FILTER_SCHEMA = "block long, quotients binary, remainders binary, counts binary"
+# A fingerprint has a block, a quotient within it, and a remainder.
+FINGERPRINT_BITS, REMAINDER_BITS = 56, 32
+FILTER_SCHEMA = "block long, occupied binary, run_ends binary, remainders binary, counts binary"
 
 
 def normalised(text: str = "text") -> Column:
@@ -32,23 +37,31 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(whole_text(text), rf"[\t-\r]{SPACE}*| {SPACE}+", " ")
 
 
-def pack(fingerprints: np.ndarray, counts: np.ndarray, block_bits: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """A quotient filter of sorted, distinct fingerprints, cut into blocks by its first bits.
+def fingerprint(text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - FINGERPRINT_BITS)
 
-    The upper 32 bits of a fingerprint are its quotient, the lower 32 its remainder.
-    """
-    blocks = (fingerprints >> np.uint64(64 - block_bits)).astype(np.int64)
-    quotients = (fingerprints >> np.uint64(32)).astype(np.uint32)
-    remainders = fingerprints.astype(np.uint32)
-    edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+
+def pack(fingerprints: np.ndarray, counts: np.ndarray, block_bits: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+    """A quotient filter of sorted, distinct fingerprints, cut into blocks by their first bits."""
+    quotient_bits = FINGERPRINT_BITS - REMAINDER_BITS - block_bits
+    upper = (fingerprints >> np.uint64(REMAINDER_BITS)).astype(np.int64)
+    remainders, run_ends = fingerprints.astype(np.uint32), np.append(upper[1:] != upper[:-1], True)[: len(upper)]
+    edges = np.flatnonzero(np.diff(upper >> quotient_bits, prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
-        yield int(blocks[a]), quotients[a:b].tobytes(), remainders[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes()
+        occupied = np.zeros(1 << quotient_bits, bool)
+        occupied[upper[a:b] & (1 << quotient_bits) - 1] = True
+        bits = (np.packbits(occupied).tobytes(), np.packbits(run_ends[a:b]).tobytes())
+        yield int(upper[a] >> quotient_bits), *bits, remainders[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes()
 
 
-def unpack(quotients: bytes, remainders: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpack(block: int, occupied: bytes, run_ends: bytes, remainders: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints and counters that ``pack`` put into a block."""
-    upper = np.frombuffer(quotients, np.uint32).astype(np.uint64) << np.uint64(32)
-    return upper | np.frombuffer(remainders, np.uint32), np.frombuffer(counts, np.int64)
+    quotients = np.flatnonzero(np.unpackbits(np.frombuffer(occupied, np.uint8))) + block * 8 * len(occupied)
+    low = np.frombuffer(remainders, np.uint32)
+    ends = np.unpackbits(np.frombuffer(run_ends, np.uint8), count=len(low)).astype(np.int64)
+    # An entry's run is the number of runs that ended before it.
+    upper = quotients[np.cumsum(ends) - ends].astype(np.uint64)
+    return upper << np.uint64(REMAINDER_BITS) | low, np.frombuffer(counts, np.int64)
 
 
 def merge(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,22 +74,28 @@ def merge(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 
 def _builder(block_bits: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        # Parts double in size, so that every fingerprint is sorted a few times only.
+        parts = []
         for batch in batches:
-            new = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            seen, counts = merge(np.concatenate([seen, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
-        rows = list(pack(seen, counts, block_bits))
+            new = batch.column(0).to_numpy(zero_copy_only=False).astype(np.uint64)
+            parts.append(merge(new, np.ones(len(new), np.int64)))
+            while len(parts) > 1 and len(parts[-2][0]) < 2 * len(parts[-1][0]):
+                parts.append(_merged([parts.pop(), parts.pop()]))
+        rows = list(pack(*_merged(parts), block_bits)) if parts else []
         if rows:
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            kinds = (pa.int64(), *[pa.binary()] * 4)
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "quotients", "remainders", "counts"])
+            yield pa.RecordBatch.from_arrays(columns, ["block", "occupied", "run_ends", "remainders", "counts"])
 
     return build
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return merge(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
+
+
 def _repeated(group: pd.DataFrame) -> pd.DataFrame:
-    parts = [unpack(*row) for row in group[["quotients", "remainders", "counts"]].itertuples(index=False)]
-    fingerprints, counts = merge(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
+    fingerprints, counts = _merged([unpack(*row) for row in group.itertuples(index=False)])
     return pd.DataFrame({"fingerprint": fingerprints[counts > 1].view(np.int64)})
 
 
@@ -84,22 +103,21 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Fingerprints (one long column) that occur more than once."""
     # Two blocks or more for each shuffle partition, so that blocks shrink as partitions are added.
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filters = fingerprints.mapInArrow(_builder(partitions.bit_length() + 1), FILTER_SCHEMA)
+    filters = fingerprints.mapInArrow(_builder(min(partitions.bit_length() + 1, 20)), FILTER_SCHEMA)
     return filters.groupBy("block").applyInPandas(_repeated, "fingerprint long")
 
 
 def digests(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row doc_id, fingerprint and text_sha256 of the normalised text."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"), F.sha2("text", 256).alias("text_sha256"))
+    texts = texts.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), F.sha2("text", 256).alias("text_sha256"))
     return stored(texts, "text-digests")
 
 
-def copy_groups(docs: DataFrame, fingerprints: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per text that occurs more than once: text_sha256, keep_id, group_size."""
-    repeated = stored(repeated_fingerprints(fingerprints.select("fingerprint")), "repeated-fingerprints")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text"))
-    same = texts.withColumn("fingerprint", F.xxhash64("text")).join(repeated, "fingerprint", "left_semi").groupBy("text")
+def copy_groups(docs: DataFrame, repeated: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row per text that occurs more than once: text_sha256, keep_id, group_size; ``repeated`` holds such fingerprints."""
+    texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
+    same = texts.where(key_filter(repeated)("fingerprint")).groupBy("text")
     groups = same.agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     return stored(groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "copy-groups")
 
@@ -114,8 +132,10 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     null ids keeps them all.  Other columns are not read.
     """
     rows = digests(docs, text, doc_id)
+    repeated = stored(repeated_fingerprints(rows.select("fingerprint")), "repeated-fingerprints")
+    groups = copy_groups(docs, repeated, text, doc_id).withColumn("n_rows", F.col("group_size"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return rows.join(copy_groups(docs, rows, text, doc_id), "text_sha256", "left").select(
+    return join_by_group(rows, groups, "text_sha256", how="left").select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -130,13 +150,19 @@ def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     It is one with the smallest id; which one, if several rows share that id or
     if none has an id, is not defined.
     """
-    groups = copy_groups(docs, docs.select(F.xxhash64(normalised(text)).alias("fingerprint")), text, doc_id)
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(normalised(text), 256).alias("text_sha256"))
-    alone = F.col("group_size").isNull()
-    rows = rows.join(groups, "text_sha256", "left").where(alone | F.col(f"row.{doc_id}").eqNullSafe(F.col("keep_id")))
-    rows = stored(rows.select("row", F.when(~alone, F.col("text_sha256")).alias("repeated")), "first-copies")
-    # Only texts that occur more than once can have several rows left.
-    return rows.where("repeated is null").union(rows.where("repeated is not null").dropDuplicates(["repeated"])).select("row.*")
+    repeated = stored(repeated_fingerprints(docs.select(fingerprint(normalised(text)).alias("fingerprint"))), "repeated-fingerprints")
+    groups = copy_groups(docs, repeated, text, doc_id).withColumn("n_rows", F.col("group_size"))
+    rows = docs.select(F.struct("*").alias("row"), normalised(text).alias("text"))
+    rows = rows.withColumn("maybe", key_filter(repeated)(fingerprint(F.col("text"))))
+    # Only rows whose text may occur more than once leave their place.
+    some = rows.where("maybe").select("row", F.sha2("text", 256).alias("text_sha256"))
+    some = join_by_group(some, groups, "text_sha256", how="left")
+    some = some.where(F.col("group_size").isNull() | F.col(f"row.{doc_id}").eqNullSafe(F.col("keep_id")))
+    some = stored(some.select("row", "text_sha256", "group_size"), "first-copies")
+    # A text can have several rows left if they share an id or have none.
+    several = some.where("group_size is not null").dropDuplicates(["text_sha256"])
+    left = some.where("group_size is null").union(several).select("row.*")
+    return rows.where("not maybe").select("row.*").union(left)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

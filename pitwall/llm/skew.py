@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 MOST_COMMON = 10_000
 
 
-def join_by_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: str = "n_rows") -> DataFrame:
-    """Inner join of ``rows`` with ``groups``, which has one row per key and the key's row count ``n_rows``.
+def join_by_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: str = "n_rows", how: str = "inner") -> DataFrame:
+    """Join (``inner`` or ``left``) of ``rows`` with ``groups``, which has one row per key and the key's row count ``n_rows``.
 
     Rows of common keys stay where they are and get their group by broadcast: at
     most ``MOST_COMMON`` groups, whatever the data.  All others are shuffled by
@@ -21,4 +21,4 @@ def join_by_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: str = "n
     is_common = F.col(n_rows) * MOST_COMMON > total
     common = F.broadcast(groups.where(is_common).drop(n_rows))
     rare = groups.where(~is_common).drop(n_rows)
-    return rows.join(common, key).unionByName(rows.join(common.select(key), key, "left_anti").join(rare, key))
+    return rows.join(common, key).unionByName(rows.join(common.select(key), key, "left_anti").join(rare, key, how))

@@ -51,12 +51,13 @@ def test_empty_table(spark):
 
 def test_filters_merge_without_loss():
     rng = np.random.default_rng(0)
-    values = rng.integers(0, 2**64 - 1, 3000, dtype=np.uint64)
+    # Made-up fingerprints, many of them with the same quotient.
+    values = np.append(rng.integers(0, 2**56, 3000, dtype=np.uint64), rng.integers(2**55, 2**55 + 2**34, 500, dtype=np.uint64))
     parts = [rng.choice(values, 2000) for _ in range(3)]
     blocks = {}
     for p in parts:
-        for block, *content in pack(*merge(p, np.ones(len(p), np.int64)), block_bits=5):
-            blocks.setdefault(block, []).append(unpack(*content))
+        for row in pack(*merge(p, np.ones(len(p), np.int64)), block_bits=5):
+            blocks.setdefault(row[0], []).append(unpack(*row))
     merged = [merge(*(np.concatenate(x) for x in zip(*b))) for _, b in sorted(blocks.items())]
     distinct, counts = np.unique(np.concatenate(parts), return_counts=True)
     assert (np.concatenate([m[0] for m in merged]) == distinct).all()
