@@ -114,11 +114,9 @@ def digests(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     return stored(texts, "text-digests")
 
 
-def copy_groups(docs: DataFrame, repeated: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per text that occurs more than once: text_sha256, keep_id, group_size; ``repeated`` holds such fingerprints."""
-    texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
-    same = texts.where(key_filter(repeated)("fingerprint")).groupBy("text")
-    groups = same.agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """One row per normalised text that occurs more than once, from doc_id and text: text_sha256, keep_id, group_size."""
+    groups = texts.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     return stored(groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "copy-groups")
 
 
@@ -133,7 +131,8 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
     rows = digests(docs, text, doc_id)
     repeated = stored(repeated_fingerprints(rows.select("fingerprint")), "repeated-fingerprints")
-    groups = copy_groups(docs, repeated, text, doc_id).withColumn("n_rows", F.col("group_size"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text"))
+    groups = copy_groups(texts.where(key_filter(repeated)(fingerprint(F.col("text"))))).withColumn("n_rows", F.col("group_size"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return join_by_group(rows, groups, "text_sha256", how="left").select(
         "doc_id",
@@ -151,11 +150,12 @@ def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     if none has an id, is not defined.
     """
     repeated = stored(repeated_fingerprints(docs.select(fingerprint(normalised(text)).alias("fingerprint"))), "repeated-fingerprints")
-    groups = copy_groups(docs, repeated, text, doc_id).withColumn("n_rows", F.col("group_size"))
-    rows = docs.select(F.struct("*").alias("row"), normalised(text).alias("text"))
-    rows = rows.withColumn("maybe", key_filter(repeated)(fingerprint(F.col("text"))))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("maybe", key_filter(repeated)(fingerprint(normalised(f"row.{text}"))))
     # Only rows whose text may occur more than once leave their place.
-    some = rows.where("maybe").select("row", F.sha2("text", 256).alias("text_sha256"))
+    some = stored(rows.where("maybe").select("row"), "texts-that-may-repeat")
+    some = some.withColumn("text", normalised(f"row.{text}"))
+    groups = copy_groups(some.select(F.col(f"row.{doc_id}").alias("doc_id"), "text")).withColumn("n_rows", F.col("group_size"))
+    some = some.select("row", F.sha2("text", 256).alias("text_sha256"))
     some = join_by_group(some, groups, "text_sha256", how="left")
     some = some.where(F.col("group_size").isNull() | F.col(f"row.{doc_id}").eqNullSafe(F.col("keep_id")))
     some = stored(some.select("row", "text_sha256", "group_size"), "first-copies")

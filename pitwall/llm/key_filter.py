@@ -9,16 +9,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 26
+# The bitmap has 32 to 64 bits a key, but never more than 2 ** MOST_BITS.
+BITS_A_KEY, MOST_BITS = 32, 28
 
 
-def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Callable[[Column | str], Column]:
+def key_filter(keys: DataFrame, most_bits: int = MOST_BITS) -> Callable[[Column | str], Column]:
     """A test for the values of ``keys`` (one column): true for all of them, and for few others.
 
-    It is a bitmap of ``2 ** bits`` bits, whatever the number of keys.  Rows that
-    fail it need not be shuffled to a join with ``keys``; the more keys there are,
-    the more other rows pass.  Null is never a key.
+    It is a bitmap of at most ``2 ** most_bits`` bits, whatever the number of keys.
+    Rows that fail it need not be shuffled to a join with ``keys``; beyond that
+    size other rows pass more and more often.  Null is never a key.  ``keys`` is
+    read twice and should be stored.
     """
+    bits = min(max((BITS_A_KEY * keys.count()).bit_length(), 10), most_bits)
     place = lambda column: F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
     key = F.col(keys.columns[0])
     word, bit = F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))")

@@ -126,12 +126,11 @@ def _sketcher(size: int, plan: Bands):
     return sketch
 
 
-def _set_reader(size: int):
+def _key_reader(size: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1), size)
-            columns = [batch.column(0), pa.array([_set_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "set_key", "shingles"])
+            keys = pa.array([_set_key(s) for s in shingle_sets(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys, batch.column(1)], ["node", "set_key", "text"])
 
     return read
 
@@ -165,10 +164,10 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _linker(percent: int):
+def _linker(size: int, percent: int):
     def link(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
-        root = linked([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
+        root = linked(shingle_sets(pa.array(group["text"], pa.string()), size), percent)
         own = root == np.arange(len(root))
         return pd.DataFrame({"a": nodes[~own], "b": nodes[root[~own]]})
 
@@ -221,10 +220,11 @@ def near_copy_components(docs: DataFrame, text: str = "text", doc_id: str = "doc
         groups = stored(candidate_groups(nodes, plan), "candidate-groups")
         wanted = stored(groups.select(F.col("node").alias("doc_id")).distinct(), "compared-texts")
         # Only texts that are compared leave their place.
-        sets = texts.where(key_filter(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-        sets = stored(sets.mapInArrow(_set_reader(size), "node long, set_key binary, shingles binary"), "full-sets")
-        sets = sets.join(nodes.select("node", "set_key"), ["node", "set_key"], "left_semi")
-        links = groups.join(sets, "node").groupBy("band", "part").applyInPandas(_linker(percent), "a long, b long")
+        full = texts.where(key_filter(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("doc_id", F.col("text").cast("string"))
+        full = full.mapInArrow(_key_reader(size), "node long, set_key binary, text string")
+        # Of rows that repeat an id, the one whose set the node stands for; texts take less room than their sets.
+        full = stored(full.join(nodes.select("node", "set_key"), ["node", "set_key"], "left_semi"), "full-texts")
+        links = groups.join(full.select("node", "text"), "node").groupBy("band", "part").applyInPandas(_linker(size, percent), "a long, b long")
         same = join_by_group(real.select("doc_id", "set_key"), nodes.where("n_rows > 1").select("set_key", "node", "n_rows"), "set_key")
         same = same.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
         found = connected_components(links.union(same))
