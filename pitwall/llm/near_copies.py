@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.batches import portions
 from pitwall.llm.components import connected_components
 from pitwall.llm.key_filter import key_filter
 from pitwall.llm.skew import join_by_group
@@ -39,7 +40,9 @@ from pitwall.llm.words import hash_words, mix, shingles
 
 MOST_MISSED = 1e-6
 SKETCH_BITS = 256
-BLOCK_SHINGLES, BLOCK_TEXTS = 300_000, 2000
+BLOCK_SHINGLES, BLOCK_TEXTS = 300_000, 1000
+# Arrays over all words of a portion take about ten times its bytes.
+PORTION_BYTES = 2 << 20
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -111,7 +114,7 @@ def _set_key(shingle_set: np.ndarray) -> bytes:
 
 def _sketcher(size: int, plan: Bands):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, most=PORTION_BYTES):
             sets = shingle_sets(batch.column(1), size)
             least = np.array([samples(s, plan.samples) for s in sets]).reshape(-1, plan.samples)
             lists = lambda x: pa.ListArray.from_arrays(
@@ -128,7 +131,7 @@ def _sketcher(size: int, plan: Bands):
 
 def _key_reader(size: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, most=PORTION_BYTES):
             keys = pa.array([_set_key(s) for s in shingle_sets(batch.column(1), size)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), keys, batch.column(1)], ["node", "set_key", "text"])
 
@@ -211,7 +214,7 @@ def near_copy_components(docs: DataFrame, text: str = "text", doc_id: str = "doc
     nothing and kept.
     """
     plan = Bands.of(percent)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sketches = stored(texts.mapInArrow(_sketcher(size, plan), SKETCH_SCHEMA), "text-sketches")
     real = sketches.where("n_shingles > 0 and doc_id is not null")
     with temporary_tables(docs.sparkSession):
@@ -220,7 +223,7 @@ def near_copy_components(docs: DataFrame, text: str = "text", doc_id: str = "doc
         groups = stored(candidate_groups(nodes, plan), "candidate-groups")
         wanted = stored(groups.select(F.col("node").alias("doc_id")).distinct(), "compared-texts")
         # Only texts that are compared leave their place.
-        full = texts.where(key_filter(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("doc_id", F.col("text").cast("string"))
+        full = texts.where(key_filter(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("doc_id", "text")
         full = full.mapInArrow(_key_reader(size), "node long, set_key binary, text string")
         # Of rows that repeat an id, the one whose set the node stands for; texts take less room than their sets.
         full = stored(full.join(nodes.select("node", "set_key"), ["node", "set_key"], "left_semi"), "full-texts")
