@@ -22,19 +22,23 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from pitwall.llm.batches import portions
 from pitwall.llm.tables import read_table, whole_text
 
 N_BEST = 3
 CACHED_CHUNKS = 600_000
+PORTION_BYTES = 1 << 20  # of text, segmented at once
 UNIT = 1_000_000
 IMPOSSIBLE = -(10**18)
 
@@ -50,6 +54,40 @@ CHANGE = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("pieces", pa.list_(p
 OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(CHANGE))]))
 
 
+class PieceLists:
+    """Lists of pieces, one after the other in one array."""
+
+    def __init__(self, ids: np.ndarray | None = None, bounds: np.ndarray | None = None):
+        self.ids = np.empty(0, np.int32) if ids is None else ids
+        self.bounds = np.zeros(1, np.int64) if bounds is None else bounds
+
+    def add(self, lists: Sequence[Sequence[int]]) -> None:
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in lists])])
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of these lists in a row, and where each list begins; last, where all end."""
+        begin = self.bounds[rows]
+        sizes = self.bounds[rows + 1] - begin
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(starts[-1]) + np.repeat(begin - starts[:-1], sizes)], starts
+
+    def part(self, rows: np.ndarray) -> PieceLists:
+        return PieceLists(*self.take(rows))
+
+
+class Segmented(NamedTuple):
+    """Several texts, with the pieces of all of them in a row and the bounds of each text's."""
+
+    own: np.ndarray
+    own_bounds: np.ndarray
+    restored: np.ndarray
+    scores: np.ndarray
+    best: np.ndarray
+    best_bounds: np.ndarray
+    others: list[list[tuple[int, list]]]
+
+
 class Starts(dict):
     """The pieces as a tree by character: what may follow, then ids and score of the piece that ends here.
 
@@ -82,7 +120,8 @@ class Segmenter:
 
     def __init__(self, model: bytes, n: int = N_BEST):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.encode_chunk = sentencepiece.SentencePieceProcessor(model_proto=without_prefix(model)).encode
+        self.encode_chunks = sentencepiece.SentencePieceProcessor(model_proto=without_prefix(model)).encode
+        self.prefix = int(sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec.add_dummy_prefix)
         self.n = n
         p = self.processor
         ids = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
@@ -97,7 +136,10 @@ class Segmenter:
         self.pieces = {p.id_to_piece(i): ((i,), score) for i, score in scores.items()}
         self.starts = Starts(self.pieces, self._spelled)
         self.cut = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(x)) == 1 for x in self.pieces)).findall
-        self.known: dict[str, tuple[int, tuple[int, ...], int, tuple[int, ...]]] = {}
+        # Known chunks and their rows in the arrays and lists after them.
+        self.known: dict[str, int] = {}
+        self.scores, self.losses, self.uses = (np.empty(0, np.int64) for _ in range(3))
+        self.found, self.own = PieceLists(), PieceLists()
         self.others: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
     def _spelled(self, sign: str) -> tuple[tuple[int, ...], int]:
@@ -173,57 +215,77 @@ class Segmenter:
                 heapq.heappush(heap, (-(behind + score + best[start]), start, order, behind + score, (ids, path)))
         return found
 
-    def read(self, text: str) -> tuple[list[str], list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]]:
-        """The chunks of a text, and for each what ``best`` says and the model's own pieces."""
-        known, chunks = self.known, self.cut(self.processor.normalize(text))
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-            self.others.clear()
-        entries = list(map(known.get, chunks))
-        for k, entry in enumerate(entries):
-            if entry is None:
-                chunk = chunks[k]
-                entries[k] = known.get(chunk)
-                if entries[k] is None:
-                    score, ids, loss = self.best(chunk)
-                    own = tuple(self.encode_chunk(chunk))
-                    entries[k] = known[chunk] = score, ids, loss, ids if own == ids else own
-        return chunks, entries
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Put new chunks into the table of known ones."""
+        new = list(chunks)
+        if not new:
+            return
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        scores, found, losses = zip(*map(self.best, new))
+        self.scores = np.concatenate([self.scores, np.array(scores, np.int64)])
+        self.losses = np.concatenate([self.losses, np.array(losses, np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.found.add(found)
+        self.own.add(self.encode_chunks(new, num_threads=1))
+
+    def forget(self) -> None:
+        """Keep the half of a full table that was used most; older uses count for less."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[: CACHED_CHUNKS // 2])
+        chunks = list(self.known)
+        self.known = {chunks[k]: i for i, k in enumerate(keep.tolist())}
+        self.scores, self.losses, self.uses = self.scores[keep], self.losses[keep], self.uses[keep] // 2
+        self.found, self.own = self.found.part(keep), self.own.part(keep)
+        self.others.clear()
+
+    def segment_all(self, texts: list[str]) -> Segmented:
+        """The model's own pieces of every text, and its best segmentations."""
+        if len(self.known) > CACHED_CHUNKS:
+            self.forget()
+        normal = [self.processor.normalize(t) for t in texts]
+        cut = [self.cut(t) for t in normal]
+        chunks = list(chain.from_iterable(cut))
+        self.learn(set(chunks).difference(self.known))
+        rows = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        self.uses += np.bincount(rows, minlength=len(self.uses))
+        bounds = np.cumsum([0, *map(len, cut)])
+        own, own_starts = self.own.take(rows)
+        best, starts = self.found.take(rows)
+        totals = np.concatenate([[0], np.cumsum(self.scores[rows])])[bounds]
+        unknown = np.concatenate([[0], np.cumsum(own == self.processor.unk_id())])[own_starts[bounds]]
+        # Known pieces spell the normalised text.
+        restored = [n.replace("▁", " ")[self.prefix :] == t for n, t in zip(normal, texts)] & (np.diff(unknown) == 0)
+        others = [self.changes(chunks, rows, starts, a, b) for a, b in pairwise(bounds.tolist())]
+        return Segmented(own, own_starts[bounds], restored, np.diff(totals), best, starts[bounds], others)
+
+    def changes(self, chunks: list[str], rows: np.ndarray, starts: np.ndarray, begin: int, end: int) -> list[tuple[int, list]]:
+        """The next best segmentations of the text that has the chunks from ``begin`` to ``end``.
+
+        Each is what it loses against the best, and its changes to that.
+        """
+        # Only the chunks that lose least by their second way can be in the n best.
+        losses = self.losses[rows[begin:end]]
+        mixes = [(0, [])]
+        for _ in range(min(self.n - 1, len(losses))):
+            k = int(losses.argmin())
+            losses[k] = -IMPOSSIBLE * 2
+            chunk, at, size = chunks[begin + k], int(starts[begin + k] - starts[begin]), int(starts[begin + k + 1] - starts[begin + k])
+            (top, _), *ways = self.others.get(chunk) or self.others.setdefault(chunk, self.search(chunk))
+            more = [(lost + top - s, [*c, (at, size, way)]) for lost, c in mixes for s, way in ways]
+            mixes = heapq.nsmallest(self.n, [*mixes, *more], key=lambda m: m[0])
+        return [(lost, sorted(changes)) for lost, changes in mixes[1:]]
 
     def encode(self, text: str) -> list[int]:
         """The pieces that the model itself gives the text."""
-        return own_pieces(self.read(text)[1])
+        return self.segment_all([text]).own.tolist()
 
     def segment(self, text: str) -> list[tuple[float, list]]:
         """The best segmentation (score, pieces), then others as (score, changes to the best).
 
         A change replaces the ``n`` pieces from place ``at`` by others.
         """
-        return self.combine(*self.read(text))
-
-    def combine(self, chunks: list[str], entries: list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]) -> list[tuple[float, list]]:
-        """What ``segment`` returns, from what ``read`` found."""
-        if not entries:
-            return [(0.0, [])]
-        scores, found, losses, _ = zip(*entries)
-        total, ids = sum(scores), list(chain.from_iterable(found))
-        # Only the chunks that lose least by their second way can be in the n best.
-        cheapest, losses = [], list(losses)
-        for _ in range(min(self.n - 1, len(losses))):
-            k = losses.index(min(losses))
-            losses[k] = -IMPOSSIBLE * 2
-            cheapest.append(k)
-        mixes = [(0, [])]
-        for k in cheapest:
-            (top, first), *ways = self.others.get(chunks[k]) or self.others.setdefault(chunks[k], self.search(chunks[k]))
-            at = sum(map(len, found[:k]))
-            more = [(lost + top - s, [*c, (at, len(first), way)]) for lost, c in mixes for s, way in ways]
-            mixes = heapq.nsmallest(self.n, [*mixes, *more], key=lambda m: m[0])
-        return [(total / UNIT, ids), *(((total - lost) / UNIT, sorted(changes)) for lost, changes in mixes[1:])]
-
-
-def own_pieces(entries: list[tuple[int, tuple[int, ...], int, tuple[int, ...]]]) -> list[int]:
-    return list(chain.from_iterable([e[3] for e in entries]))
+        s = self.segment_all([text])
+        total = int(s.scores[0])
+        return [(total / UNIT, s.best.tolist()), *(((total - lost) / UNIT, changes) for lost, changes in s.others[0])]
 
 
 def apply_changes(pieces: list[int], changes: list[tuple[int, int, tuple[int, ...]]]) -> list[int]:
@@ -242,20 +304,18 @@ def _encoder(model, n: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = (hash(model.value), n)  # a worker that runs several tasks keeps its chunks
         segmenter = _loaded.get(key) or _loaded.setdefault(key, Segmenter(model.value, n))
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = part.column(1).to_pylist()
-                read = [segmenter.read(t) for t in texts]
-                own = [own_pieces(entries) for _, entries in read]
-                found = [segmenter.combine(*r) for r in read]
-                restored = [d == t for d, t in zip(segmenter.processor.decode(own), texts)]
-                others = [[{"score": s, "changes": [{"at": a, "n": n, "pieces": p} for a, n, p in c]} for s, c in f[1:]] for f in found]
-                columns = [
-                    part.column(0), pa.array(map(len, own), pa.int64()), pa.array(restored, pa.bool_()), pa.array(own, pa.list_(pa.int32())),
-                    pa.array([f[0][0] for f in found], pa.float64()), pa.array([f[0][1] for f in found], pa.list_(pa.int32())), pa.array(others, OTHERS),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "restored", "pieces", "score", "best", "others"])
+        lists = lambda bounds, ids: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        for part in portions(batches, most=PORTION_BYTES):
+            s = segmenter.segment_all(part.column(1).to_pylist())
+            others = [
+                [{"score": (total - lost) / UNIT, "changes": [{"at": a, "n": n, "pieces": p} for a, n, p in c]} for lost, c in ways]
+                for total, ways in zip(s.scores.tolist(), s.others)
+            ]
+            columns = [
+                part.column(0), pa.array(np.diff(s.own_bounds), pa.int64()), pa.array(s.restored, pa.bool_()), lists(s.own_bounds, s.own),
+                pa.array(s.scores / UNIT, pa.float64()), lists(s.best_bounds, s.best), pa.array(others, OTHERS),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "restored", "pieces", "score", "best", "others"])
 
     return encode
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from pitwall.llm import pieces
 from pitwall.llm.pieces import UNIT, Segmenter, apply_changes, decode_pieces, encode_pieces
 
 
@@ -61,3 +62,18 @@ def test_whole_texts_come_back(spark):
     for column in ("pieces", "best"):
         decoded = decode_pieces(encode_pieces(docs), pieces=column).collect()
         assert sorted(map(tuple, decoded), key=str) == sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=str)
+
+
+def test_a_full_table_forgets_rare_chunks_only(segmenter, monkeypatch):
+    texts = [f"the word{i} of x{i * 7}" for i in range(60)]
+    expected = [segmenter.segment(t) for t in texts]
+    small = Segmenter(segmenter.processor.serialized_model_proto(), n=4)
+    monkeypatch.setattr(pieces, "CACHED_CHUNKS", 20)
+    assert [small.segment(t) for t in texts] == expected
+    assert len(small.known) < 30 and "▁the" in small.known
+
+
+def test_restored_means_that_decoding_gives_the_text(segmenter):
+    # Made-up texts with odd white space, the model's own sign for it, and signs outside the vocabulary.
+    texts = ["", " ", " a", "  a  ", "▁", "a▁b", "a\r\nb ", "ﬁ ①", "\x00", "日本 🂡"]
+    assert segmenter.segment_all(texts).restored.tolist() == [segmenter.processor.decode(segmenter.encode(t)) == t for t in texts]
