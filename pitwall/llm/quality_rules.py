@@ -2,8 +2,8 @@
 
 Fixed limits fail where a source or a language differs from the rest.  Here
 each measure's usual range is learnt from all documents: a quantile sketch per
-language and source, merged per language for sources with few documents.  A
-document fails where a measure lies far outside the range of its group.  All of
+language and source, merged per language.  The fewer documents a source has, the
+more its limits lean on those of its language.  A document fails where a measure lies far outside the range of its group.  All of
 it is DataFrame expressions over one text at a time; no text is shuffled.
 """
 
@@ -19,7 +19,7 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 
 SKETCH_SIZE = 800
-FEW_DOCUMENTS = 100  # a source with fewer takes the limits of its language
+LANGUAGE_WEIGHT = 10  # a source with so many documents weighs as much as its language
 FENCE = 3.0  # how many spreads beyond the quartiles a measure may lie
 
 # Measures and the least spread that counts, so that a uniform source does not
@@ -97,10 +97,11 @@ def limits(measured: DataFrame) -> DataFrame:
         *(F.kll_merge_agg_double(m, size).alias(f"all_{m}") for m in SPREADS)
     )
     both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("any_lang")))
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
     ranges = []
     for m, least in SPREADS.items():
-        sketch = F.when(F.col("n") < FEW_DOCUMENTS, F.col(f"all_{m}")).otherwise(F.col(m))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        q1, q3 = (own * quantile(m, q) + (1 - own) * quantile(f"all_{m}", q) for q in (0.25, 0.75))
         reach = FENCE * F.greatest(q3 - q1, F.lit(least))
         ranges += [(q1 - reach).alias(f"least_{m}"), (q3 + reach).alias(f"most_{m}")]
     return stored(both.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *ranges), "quality-limits")

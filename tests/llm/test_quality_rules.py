@@ -2,7 +2,7 @@
 
 import re
 
-from pitwall.llm.quality_rules import judge, keep_good
+from pitwall.llm.quality_rules import judge, keep_good, limits, measure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,3 +51,13 @@ def test_limits_follow_the_source(spark):
 
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_limits_move_smoothly_with_the_size_of_a_source(spark):
+    # Two sources of one language; the limits of the smaller one lean on both, without a jump at any size.
+    tops = []
+    for n in (99, 100, 101):
+        rows = [(i, prose(i), "en", "plain") for i in range(450)] + [(i + 900, "w#" + " ab#c" * 40, "en", "marked") for i in range(n)]
+        found = limits(measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+        tops.append(found.where("in_source = 'marked'").first()["most_symbol_share"])
+    assert abs(tops[0] - tops[1]) < 0.01 and abs(tops[1] - tops[2]) < 0.01
