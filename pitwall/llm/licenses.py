@@ -14,7 +14,7 @@ is missed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,9 +56,32 @@ NOTICES = [
     ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by", "creative commons attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("public-domain", "released into the public domain", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "released into the public domain", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "the unlicense", "Released under the Unlicense"),
+    ("agpl", "gnu affero general public license",
+     "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("epl", "eclipse public license",
+     "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("cc0", "cc0", "To the extent possible under law, the author has waived all copyright; see CC0 1.0 Universal"),
+    ("bsd", "bsd license", "This software is distributed under the BSD License"),
+    ("bsd", "bsd 2 clause", "Licensed under the BSD 2-Clause License"),
+    ("bsd", "bsd 3 clause", "Licensed under the BSD 3-Clause License"),
+    ("zlib", "provided as is without any express or implied warranty in no event will the authors",
+     "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
+    ("bsl", "boost software license", "Distributed under the Boost Software License, Version 1.0"),
+    ("artistic", "artistic license", "You may distribute it under the terms of the Artistic License"),
+    ("ofl", "sil open font license", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
 ]
 
+# Identifiers of the SPDX list, as source files name them, and their labels.
+SPDX = {
+    "AGPL-3.0": "agpl", "Apache-2.0": "apache", "Artistic-2.0": "artistic", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd",
+    "BSL-1.0": "bsl", "CC-BY-4.0": "cc-by", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-SA-4.0": "cc-by-sa", "CC0-1.0": "cc0", "EPL-2.0": "epl",
+    "GPL-2.0": "gpl", "GPL-3.0": "gpl-3", "ISC": "isc", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "MIT": "mit", "MPL-2.0": "mpl",
+    "OFL-1.1": "ofl", "Unlicense": "unlicense", "Zlib": "zlib",
+}
+NOTICES += [(label, f"spdx license identifier {name}", f"SPDX-License-Identifier: {name}") for name, label in SPDX.items()]
+
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -77,11 +100,14 @@ class Template:
     at: int  # where the phrase stands in the notice
 
 
-def templates() -> list[Template]:
+def templates(notices: Iterable[tuple[str, str, str]] = NOTICES) -> list[Template]:
+    """The base phrases and these notices (label, key phrase, notice) as word hashes."""
     out = [Template(label, True, _hashes(words_of(p)), _hashes(words_of(p)), 0) for p, label in BASE.items()]
-    for label, phrase, notice in NOTICES:
+    for label, phrase, notice in notices:
         key, whole = words_of(phrase), words_of(notice)
-        at = next(i for i in range(len(whole)) if whole[i : i + len(key)] == key)
+        at = next((i for i in range(len(whole)) if key and whole[i : i + len(key)] == key), None)
+        if at is None:
+            raise ValueError(f"the notice lacks its key phrase: {phrase!r}")
         out.append(Template(label, False, _hashes(key), _hashes(whole), at))
     return out
 
@@ -141,59 +167,68 @@ SCHEMA = (
 
 def _scanner(known: list[Template], vocab: np.ndarray, idf: np.ndarray):
     rarity = dict(zip(vocab.tolist(), idf.tolist()))
-    weight = lambda word: rarity.get(int(word), float(idf.max()))
+    weights = [np.array([rarity.get(w, float(idf.max())) for w in t.notice.tolist()]) for t in known]
 
-    def score(template: Template, words: np.ndarray, begin: int, start: int, end: int) -> float:
-        """The part of the notice, weighted by rarity, that stands around its key phrase."""
-        at = begin - template.at + np.arange(len(template.notice))
-        there = (at >= start) & (at < end)
-        there[there] = words[at[there]] == template.notice[there]
-        weights = np.array([weight(w) for w in template.notice])
-        return float(weights[there].sum() / weights.sum())
+    def scores(t: Template, weight: np.ndarray, words: np.ndarray, begin: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For each place of the key phrase the part of the notice, weighted by rarity, that stands around it."""
+        total = np.zeros(len(begin))
+        for k, word in enumerate(t.notice):
+            at = begin - t.at + k
+            there = (at >= start) & (at < end)
+            total += weight[k] * (there & (words[np.where(there, at, 0)] == word))
+        return np.minimum(total / weight.sum(), 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), PART):
                 part = batch.slice(at, PART)
+                size = len(part)
                 words = hash_words(part.column(1), ALNUM_WORDS)
                 place, word = _lookup(words.hashes, vocab)
                 order = np.argsort(word, kind="stable")
                 cut = np.searchsorted(word[order], np.arange(len(vocab) + 1))
                 places = {int(v): place[order[a:b]] for v, a, b in zip(vocab, cut[:-1], cut[1:]) if b > a}
-                found: list[list[tuple[int, Template]]] = [[] for _ in range(len(part))]
-                for t in known:
+                labels: list[set[str]] = [set() for _ in range(size)]
+                base_labels: list[set[str]] = [set() for _ in range(size)]
+                n_base, last, best = np.zeros(size, np.int64), np.full(size, -1), np.zeros(size)
+                first = np.full(size, len(words.hashes))
+                for t, weight in zip(known, weights):
                     begin = find_phrase(t, words.hashes, places, rarity)
                     owner = np.searchsorted(words.bounds, begin, "right") - 1
                     inside = begin + len(t.phrase) <= words.bounds[owner + 1]
-                    for o, b in zip(owner[inside].tolist(), begin[inside].tolist()):
-                        found[o].append((b, t))
-                rows = []
-                for doc, hits in enumerate(found):
-                    start, end = words.bounds[doc], words.bounds[doc + 1]
-                    base = sorted(b - start for b, t in hits if t.base)
-                    names = lambda some: ",".join(sorted({t.label for _, t in some}))
-                    # Of one template only its first place is scored.
-                    first = {id(t): (b, t) for b, t in reversed(sorted(hits, key=lambda h: h[0]))}.values()
-                    best = max((score(t, words.hashes, b, start, end) for b, t in first), default=0.0)
-                    ends = (base[0], base[-1]) if base else (None, None)
-                    rows.append((end - start, len(base), *ends, names(h for h in hits if h[1].base), names(hits), min(best, 1.0)))
-                kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-                columns = [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))]
+                    begin, owner = begin[inside], owner[inside]
+                    start, end = words.bounds[owner], words.bounds[owner + 1]
+                    np.maximum.at(best, owner, scores(t, weight, words.hashes, begin, start, end))
+                    for doc in np.unique(owner).tolist():
+                        labels[doc].add(t.label)
+                        if t.base:
+                            base_labels[doc].add(t.label)
+                    if t.base:
+                        n_base += np.bincount(owner, minlength=size)
+                        np.minimum.at(first, owner, begin - start)
+                        np.maximum.at(last, owner, begin - start)
+                names = lambda sets: pa.array([",".join(sorted(x)) for x in sets], pa.string())
+                ends = (pa.array(x, pa.int64(), mask=n_base == 0) for x in (first, last))
+                numbers = (pa.array(x, pa.int64()) for x in (np.diff(words.bounds), n_base))
+                columns = [part.column(0), *numbers, *ends, names(base_labels), names(labels), pa.array(best, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SCHEMA.split(", ")])
 
     return scan
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", notices: Sequence[tuple[str, str, str]] = NOTICES
+) -> DataFrame:
     """Licence phrases and notices in every document, one row per input row.
 
     Returns n_words, n_base (places of the base phrases), the first and last
     word where one begins (from 0), base_labels, labels (with those of the
     notices) and score: how much of the best-matching notice is there, 0 where
-    none is.  Null texts count as empty.  Repeated rows give repeated results.
+    none is.  ``notices`` are the licences to look for besides the base phrases:
+    label, key phrase, and the notice that holds it.  Null texts count as empty.  Repeated rows give repeated results.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    known = templates()
+    known = templates(notices)
     vocab = vocabulary(known)
     counts = document_frequencies(texts, vocab)
     idf = np.log((counts.max() + 2) / (counts + 1))

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from pitwall.llm.licenses import BASE, NOTICES, scan_licenses, words_of
 
 # Made-up documents: phrases at both ends, broken by lines, cut off, repeated, across document borders.
@@ -30,3 +32,27 @@ def test_base_phrases_equal_brute_force(spark):
     assert (rows[8].labels, rows[9].labels) == ("mit", "bsd") and rows[8].score == 1
     assert "cc-by-nc" in rows[5].labels and re.search("gpl-3", rows[7].labels)
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_a_notice_scores_alike_wherever_it_stands(spark):
+    notice = NOTICES[0][2]
+    texts = [notice, f"Permission is hereby granted free of charge, it says. {notice}", f"{notice} a b {notice[:60]}"]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.score for r in rows] == [1.0] * 3
+
+
+def test_names_and_identifiers_of_common_licences(spark):
+    expected = {
+        "GNU Affero General Public License": "agpl", "the BSD 3-Clause License": "bsd", "Eclipse Public License": "epl", "CC0": "cc0",
+        "SPDX-License-Identifier: Apache-2.0": "apache", "see the Unlicense": "unlicense", "a license to drive": "",
+    }
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(rows, key=lambda r: r.doc_id)] == list(expected.values())
+
+
+def test_own_notices(spark):
+    docs = spark.createDataFrame([(1, "Under the House Licence, 2nd edition"), (2, NOTICES[0][2])], "doc_id long, text string")
+    found = scan_licenses(docs, notices=[("house", "house licence", "under the House Licence")]).collect()
+    assert {r.doc_id: r.labels for r in found} == {1: "house", 2: ""}
+    with pytest.raises(ValueError, match="lacks its key phrase"):
+        scan_licenses(docs, notices=[("house", "house licence", "another text")])
