@@ -79,7 +79,7 @@ def train(examples: DataFrame, features: Features, rates: Rates = Rates()) -> We
     """Fit to ``examples`` (order long, text, label double), a sample of bounded size.
 
     Features are made where the texts lie; one task then fits the weights, in
-    the order of ``order``.
+    the order of ``order``.  Of rows with the same order one is used.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,8 @@ def train(examples: DataFrame, features: Features, rates: Rates = Rates()) -> We
         columns = [pa.array([found.buckets.tobytes()]), pa.array([found.values.tobytes()]), pa.array([found.bias])]
         yield pa.RecordBatch.from_arrays(columns, ["buckets", "values", "bias"])
 
-    described = examples.select("order", F.coalesce("text", F.lit("")).alias("text"), "label").mapInArrow(
+    one = examples.groupBy("order").agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "label")).alias("row"))
+    described = one.select("order", "row.text", "row.label").mapInArrow(
         describe, "order long, label double, buckets binary, values binary"
     )
     row = described.repartition(1).mapInArrow(learn, "buckets binary, values binary, bias double").first()

@@ -105,5 +105,5 @@ def mix_sources(
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All ``documents`` mixed to tempered source weights."""
-    return mix_sources(read_table(spark, root, "documents")).select("row.*", "copy")
+    """All ``documents`` mixed to tempered source weights; a column ``copy`` of theirs gives way to the copy's number."""
+    return mix_sources(read_table(spark, root, "documents").drop("copy")).select("row.*", "copy")

@@ -45,9 +45,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMEN
     """Learn from ``labels`` (doc_id, toxic 0/1) outside the held-out fifth.
 
     Of more than ``rows`` labels those with the smallest hashed ids are used.
+    An id counts once: as toxic if any of its labels says so.
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-    known = known.select("doc_id", F.col("toxic").cast("double").alias("label"), F.xxhash64("doc_id").alias("order"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).withColumn("order", F.xxhash64("doc_id"))
     known = stored(known.orderBy("order").limit(rows), "toxicity-labels")
     return train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), word_features, RATES)
 

@@ -70,13 +70,13 @@ def votes() -> list[Column]:
     ]
 
 
-def posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def posteriors(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How likely each combination of votes means clean, and each check's table of votes by class.
 
     ``patterns`` holds a row per combination and a column per check.  Checks
     look for different faults, so most objections stand alone and would be
     voted down.  The prior belief that a check rarely objects to a clean text
-    therefore weighs as much as the data.
+    therefore weighs as much as the data.  Steps go on until nothing changes.
     """
     size = patterns.shape[1]
 
@@ -86,13 +86,12 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> tu
 
     clean = np.where((patterns == JUNK).any(1), 0.05, 0.95)
     believed = tables(clean)
-    for _ in range(steps):
+    before = np.full_like(clean, np.inf)
+    while np.abs(clean - before).max() >= 1e-9:
         share, given = (a + b for a, b in zip(tables(clean), believed))
         given /= given.sum(1, keepdims=True)
         logs = np.log(share) + sum(np.log(given[k][patterns[:, k]]) for k in range(size))
         before, clean = clean, 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -50, 50)))
-        if np.abs(clean - before).max() < 1e-9:
-            break
     return clean, given
 
 
@@ -116,8 +115,9 @@ def classify_quality(docs: DataFrame, rows: int = TRAIN_DOCUMENTS) -> DataFrame:
     Null texts count as empty, and are junk.  Rows without an id are scored
     but not learnt from; repeated rows score alike.
     """
-    labels = weak_labels(docs).where("doc_id is not null").withColumn("order", F.xxhash64("doc_id"))
-    chosen = stored(labels.orderBy("order", "label").limit(rows), "quality-labels")
+    labels = weak_labels(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    labels = labels.withColumn("order", F.xxhash64("doc_id"))
+    chosen = stored(labels.orderBy("order").limit(rows), "quality-labels")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     weights = train(texts.join(F.broadcast(chosen), "doc_id"), shape_features, Rates(alpha=0.5, l1=0.5))
     return score(texts, shape_features, weights).select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from pitwall.llm.mixing import mix_sources, poisson_steps
+from pitwall.llm.mixing import mix_sources, mixed_documents, poisson_steps
 
 
 @pytest.mark.parametrize("mean", [0.0, 0.3, 2.0, 50.0, 5000.0])
@@ -36,3 +36,10 @@ def test_odd_rows(spark):
     out = mix_sources(docs).select("row.*").collect()
     assert {tuple(r) for r in out} <= set(rows)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_column_named_copy_gives_way(spark, scratch):
+    docs = spark.createDataFrame([(i, "some text", "s", "old") for i in range(50)], "doc_id long, text string, source string, copy string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    mixed = mixed_documents(spark, scratch)
+    assert mixed.columns == ["doc_id", "text", "source", "copy"] and mixed.where("copy = 1").count() > 0
