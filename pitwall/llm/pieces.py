@@ -118,11 +118,11 @@ def without_prefix(model: bytes) -> bytes:
 class Segmenter:
     """A SentencePiece model's own encoding, and the N best segmentations under its pieces and scores."""
 
-    def __init__(self, model: bytes, n: int = N_BEST):
+    def __init__(self, model: bytes, n: int = N_BEST, most_chunks: int = CACHED_CHUNKS):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.encode_chunks = sentencepiece.SentencePieceProcessor(model_proto=without_prefix(model)).encode
         self.prefix = int(sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec.add_dummy_prefix)
-        self.n = n
+        self.n, self.most_chunks = n, most_chunks
         p = self.processor
         ids = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
         scores = {i: p.get_score(i) for i in ids}
@@ -230,7 +230,7 @@ class Segmenter:
 
     def forget(self) -> None:
         """Keep the half of a full table that was used most; older uses count for less."""
-        keep = np.sort(np.argsort(-self.uses, kind="stable")[: CACHED_CHUNKS // 2])
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[: self.most_chunks // 2])
         chunks = list(self.known)
         self.known = {chunks[k]: i for i, k in enumerate(keep.tolist())}
         self.scores, self.losses, self.uses = self.scores[keep], self.losses[keep], self.uses[keep] // 2
@@ -239,7 +239,7 @@ class Segmenter:
 
     def segment_all(self, texts: list[str]) -> Segmented:
         """The model's own pieces of every text, and its best segmentations."""
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) > self.most_chunks:
             self.forget()
         normal = [self.processor.normalize(t) for t in texts]
         cut = [self.cut(t) for t in normal]
@@ -297,13 +297,13 @@ def apply_changes(pieces: list[int], changes: list[tuple[int, int, tuple[int, ..
     return out + list(pieces[last:])
 
 
-_loaded: dict[tuple[int, int], Segmenter] = {}
+_loaded: dict[tuple[int, int, int], Segmenter] = {}
 
 
-def _encoder(model, n: int):
+def _encoder(model, n: int, most_chunks: int = CACHED_CHUNKS):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(model.value), n)  # a worker that runs several tasks keeps its chunks
-        segmenter = _loaded.get(key) or _loaded.setdefault(key, Segmenter(model.value, n))
+        key = (hash(model.value), n, most_chunks)  # a worker that runs several tasks keeps its chunks
+        segmenter = _loaded.get(key) or _loaded.setdefault(key, Segmenter(model.value, n, most_chunks))
         lists = lambda bounds, ids: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
         for part in portions(batches, most=PORTION_BYTES):
             s = segmenter.segment_all(part.column(1).to_pylist())
@@ -325,7 +325,14 @@ def _shared_model(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, n: int = N_BEST, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame,
+    model_path: str | None = None,
+    n: int = N_BEST,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    most_chunks: int = CACHED_CHUNKS,
+) -> DataFrame:
     """Encode every text; one row per input row.
 
     Returns doc_id, n_pieces, ``restored`` (whether decoding the pieces gives
@@ -334,10 +341,12 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, n: int = N_BES
     (``best``) of the first, and ``others`` as changes to it (see
     ``apply_changes``).  Null texts count as empty and have no pieces.
     ``model_path`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    A worker remembers up to ``most_chunks`` chunks; fewer take less memory and
+    more time, with the same result.
     """
     model = _shared_model(docs, model_path)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    return texts.mapInArrow(_encoder(model, n), SCHEMA)
+    return texts.mapInArrow(_encoder(model, n, most_chunks), SCHEMA)
 
 
 def _decoder(model):

@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from pitwall.llm import pieces
 from pitwall.llm.pieces import UNIT, Segmenter, apply_changes, decode_pieces, encode_pieces
 
 
@@ -64,11 +63,10 @@ def test_whole_texts_come_back(spark):
         assert sorted(map(tuple, decoded), key=str) == sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=str)
 
 
-def test_a_full_table_forgets_rare_chunks_only(segmenter, monkeypatch):
+def test_a_full_table_forgets_rare_chunks_only(segmenter):
     texts = [f"the word{i} of x{i * 7}" for i in range(60)]
     expected = [segmenter.segment(t) for t in texts]
-    small = Segmenter(segmenter.processor.serialized_model_proto(), n=4)
-    monkeypatch.setattr(pieces, "CACHED_CHUNKS", 20)
+    small = Segmenter(segmenter.processor.serialized_model_proto(), n=4, most_chunks=20)
     assert [small.segment(t) for t in texts] == expected
     assert len(small.known) < 30 and "▁the" in small.known
 
