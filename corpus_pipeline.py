@@ -15,6 +15,8 @@ from pitwall.llm import exact_copies, mixing, near_copies, pieces, quality_rules
 from pitwall.llm.tables import temporary_tables
 from pitwall.sources.sizing import run_dir
 
+KNOWN_CHUNKS = 300_000  # half the usual number, as workers still hold memory of earlier stages
+
 _tables = ExitStack()
 
 
@@ -51,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every document's best segmentations."""
     start_stage(spark)
-    return pieces.encode_pieces(docs)
+    return pieces.encode_pieces(docs, most_chunks=KNOWN_CHUNKS)
 
 
 STAGES = [
