@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pitwall.llm.toxicity import toxicity
+from pitwall.llm.toxicity import toxicity, train_toxicity
 from pitwall.llm.weak_quality import CLEAN, JUNK, SILENT, classify_quality, posteriors
 
 
@@ -57,3 +57,14 @@ def test_quality_without_labels(spark):
     assert len(scored) == 801
     assert np.mean([r.kept == (r.doc_id % 8 not in (1, 2)) for r in scored if r.doc_id is not None]) > 0.97
     assert classify_quality(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_teach_once(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 20) + (" awful" if i % 2 else "")) for i in range(60)]
+    marks = [(i, i % 2) for i in range(60)]
+    learn = lambda n: train_toxicity(
+        spark.createDataFrame(rows + rows[:3] * n, "doc_id long, text string"), spark.createDataFrame(marks + marks[:3] * n, "doc_id long, toxic int")
+    )
+    once, often = learn(0), learn(50)
+    assert once.bias == often.bias and once.buckets.tolist() == often.buckets.tolist() and once.values.tolist() == often.values.tolist()
