@@ -7,7 +7,7 @@ thousand get a weight, which is all that a scoring task receives.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,14 +75,13 @@ def distinct(owner: np.ndarray, bucket: np.ndarray, value: np.ndarray) -> tuple[
     return key >> BUCKET_BITS, key & ((1 << BUCKET_BITS) - 1), value[first]
 
 
-def train(examples: DataFrame, features: Features, rates: Rates = Rates()) -> Weights:
-    """Fit to ``examples`` (order long, text, label double), a sample of bounded size.
+def describe(examples: DataFrame, features: Features) -> DataFrame:
+    """Features of ``examples`` (order long, text, label double), made where the texts lie.
 
-    Features are made where the texts lie; one task then fits the weights, in
-    the order of ``order``.  Of rows with the same order one is used.
+    Of rows with the same order one is used.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), PART):
                 part = batch.slice(at, PART)
@@ -92,22 +91,59 @@ def train(examples: DataFrame, features: Features, rates: Rates = Rates()) -> We
                 columns = [part.column(0), part.column(2), *(pa.array(c, pa.binary()) for c in zip(*rows))]
                 yield pa.RecordBatch.from_arrays(columns, ["order", "label", "buckets", "values"])
 
+    one = examples.groupBy("order").agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "label")).alias("row"))
+    return one.select("order", "row.text", "row.label").mapInArrow(make, "order long, label double, buckets binary, values binary")
+
+
+def in_order(batches: Iterable[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Described examples as ``fit`` takes them, sorted by ``order``."""
+    fields = ["order", "label", "buckets", "values"]
+    rows = sorted((r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in fields))), key=lambda r: r[:2])
+    return [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32), y) for _, y, b, v in rows]
+
+
+def train(examples: DataFrame, features: Features, rates: Rates = Rates()) -> Weights:
+    """Fit to ``examples`` (order long, text, label double), a sample of bounded size.
+
+    One task fits the weights, in the order of ``order``.
+    """
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns))), key=lambda r: r[:2])
-        found = fit([(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32), y) for _, y, b, v in rows], rates)
+        found = fit(in_order(batches), rates)
         columns = [pa.array([found.buckets.tobytes()]), pa.array([found.values.tobytes()]), pa.array([found.bias])]
         yield pa.RecordBatch.from_arrays(columns, ["buckets", "values", "bias"])
 
-    one = examples.groupBy("order").agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "label")).alias("row"))
-    described = one.select("order", "row.text", "row.label").mapInArrow(
-        describe, "order long, label double, buckets binary, values binary"
-    )
-    row = described.repartition(1).mapInArrow(learn, "buckets binary, values binary, bias double").first()
+    row = describe(examples, features).repartition(1).mapInArrow(learn, "buckets binary, values binary, bias double").first()
     if row is None:
         return Weights(np.empty(0, np.int32), np.empty(0, np.float32), 0.0)
     return Weights(np.frombuffer(row.buckets, np.int32), np.frombuffer(row["values"], np.float32), row.bias)
 
 
+def compare_rates(examples: DataFrame, features: Features, candidates: list[Rates], folds: int = 4) -> list[float]:
+    """The mean log loss of each candidate on examples left out of training.
+
+    Every example is left out once.  ``examples`` is a sample of bounded size, as in
+    ``train``; one task tries one candidate.
+    """
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        number, rows = batches[0].column("candidate")[0].as_py(), in_order(batches)
+        loss = 0.0
+        for fold in range(folds):
+            weights = fit([r for i, r in enumerate(rows) if i % folds != fold], candidates[number])
+            dense = weights.dense().astype(np.float64)
+            for buckets, values, label in rows[fold::folds]:
+                chance = sigmoid(dense[buckets] @ values + weights.bias)
+                loss -= np.log(chance if label > 0.5 else 1 - chance)
+        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([float(loss) / len(rows)])], ["candidate", "loss"])
+
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).alias("candidate")
+    tried = describe(examples, features).select("*", numbers).groupBy("candidate").applyInArrow(attempt, "candidate int, loss double")
+    losses = {r.candidate: r.loss for r in tried.collect()}
+    return [losses[i] for i in range(len(candidates))]
+
+
 def score(docs: DataFrame, features: Features, weights: Weights) -> DataFrame:
     """``docs`` (doc_id long, text) to doc_id and score between 0 and 1."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)

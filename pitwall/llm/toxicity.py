@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.linear import BUCKET_BITS, Rates, Weights, score, train
+from pitwall.llm.linear import BUCKET_BITS, Rates, Weights, compare_rates, score, train
 from pitwall.llm.tables import read_table, stored
 from pitwall.llm.words import ALNUM_WORDS, hash_words, mix
 
 TRAIN_DOCUMENTS = 16_384  # the most labelled documents that training uses
 STEM_BYTES = 4
-# A strong L1 penalty: a few hundred of the features of a long text can matter at all.
-RATES = Rates(alpha=1.0, l1=3.0, l2=0.1, epochs=4)
+# Least log loss by ``try_rates``.  The L1 penalty is strong: few features of a long text matter at all.
+RATES = Rates(alpha=1.0, l1=9.0, l2=0.1, epochs=4)
 FOLDS = 5
 
 
@@ -41,8 +41,8 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> Weights:
-    """Learn from ``labels`` (doc_id, toxic 0/1) outside the held-out fifth.
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> DataFrame:
+    """Texts to learn from (order, text, label): ``labels`` (doc_id, toxic 0/1) outside the held-out fifth.
 
     Of more than ``rows`` labels those with the smallest hashed ids are used.
     An id counts once: as toxic if any of its labels says so.
@@ -50,7 +50,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMEN
     known = labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).withColumn("order", F.xxhash64("doc_id"))
     known = stored(known.orderBy("order").limit(rows), "toxicity-labels")
-    return train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), word_features, RATES)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> Weights:
+    """Learn from at most ``rows`` labelled texts outside the held-out fifth."""
+    return train(training_texts(docs, labels, rows), word_features, RATES)
+
+
+def try_rates(docs: DataFrame, labels: DataFrame, candidates: list[Rates], rows: int = TRAIN_DOCUMENTS) -> list[float]:
+    """Each candidate's log loss by cross-validation among the training texts; the held-out fifth stays unseen."""
+    return compare_rates(training_texts(docs, labels, rows), word_features, candidates)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from pitwall.llm.toxicity import toxicity, train_toxicity
+from pitwall.llm.linear import Rates
+from pitwall.llm.toxicity import held_out, toxicity, train_toxicity, try_rates
 from pitwall.llm.weak_quality import CLEAN, JUNK, SILENT, classify_quality, posteriors
 
 
@@ -68,3 +70,15 @@ def test_repeated_rows_teach_once(spark):
     )
     once, often = learn(0), learn(50)
     assert once.bias == often.bias and once.buckets.tolist() == often.buckets.tolist() and once.values.tolist() == often.values.tolist()
+
+
+def test_rates_are_compared_without_the_held_out_fifth(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 20) + (" awful" if i % 2 else "")) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    candidates = [Rates(l1=1000.0), Rates(alpha=1.0, l1=3.0)]
+    nothing_learnt, learnt = try_rates(docs, labels, candidates)
+    assert learnt < 0.2 < 0.6 < nothing_learnt
+    wrong = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")).cast("int"))
+    assert try_rates(docs, wrong, candidates) == [nothing_learnt, learnt]
