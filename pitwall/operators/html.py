@@ -44,8 +44,6 @@ _PARSED_EXTRA = [
     T.StructField("links", T.ArrayType(T.StringType())),
 ]
 
-# Header names as pages spell them, mapped to the names the jobs use.
-HEADER_ALIASES = {"Laps 1": "Laps", "Pts.": "Points"}
 DROPPED_HEADERS = ["Start"]
 NAMED_FIELDS = {
     "pos_raw": "Pos.",

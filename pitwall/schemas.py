@@ -51,14 +51,5 @@ MERGED = T.StructType(
     ]
 )
 
-RACE_KEYS = T.StructType(
-    [
-        T.StructField("series", T.StringType()),
-        T.StructField("season", T.IntegerType()),
-        T.StructField("round", T.IntegerType()),
-    ]
-)
-
-
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

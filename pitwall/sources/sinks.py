@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.text import whole_number
-from pitwall.operators.html import NAMED_FIELDS
 
 SEASON_PARTITION = ["season"]
 
@@ -42,11 +41,6 @@ def write_race_partitioned(df: DataFrame, path: str, by: list[str] = SEASON_PART
     )
 
 
-def read_race_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    """Read a per-race table back with its declared types, columns in ``columns`` order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
-
 def write_result_tables(results: DataFrame, path: str) -> None:
     write_race_partitioned(results, path)
 
@@ -55,26 +49,6 @@ def write_pit_summaries(summary: DataFrame, path: str) -> None:
     write_race_partitioned(summary, path)
 
 
-def write_page_records(results: DataFrame, path: str) -> None:
-    """JSON feed: one record per race table with its rows as header-to-cell maps."""
-    named = F.create_map(*[x for f, h in NAMED_FIELDS.items() for x in (F.lit(h), F.col(f))])
-    row_map = F.map_filter(F.map_concat(named, F.col("extra")), lambda k, v: v.isNotNull())
-    (
-        results.groupBy("series", "season", "round", "url")
-        .agg(F.array_sort(F.collect_list(F.struct("row_idx", row_map.alias("cells")))).alias("rows"))
-        .select(
-            "season",
-            F.substring_index("url", "/", -1).alias("race"),
-            "url",
-            "series",
-            "round",
-            F.transform("rows", lambda r: r["cells"]).alias("table"),
-        )
-        .write.mode("overwrite")
-        .json(path)
-    )
-
-
 def write_drivers(drivers: DataFrame, path: str) -> None:
     """Driver dimension as CSV with header ``DriverId,DriverNumber``; NULL numbers are empty."""
     (
