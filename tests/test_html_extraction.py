@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from pitwall.functions.html_tables import parse_page
 from pitwall.operators import html
 from pitwall.plans.pages import extract_results, extraction_report_of
@@ -97,3 +99,13 @@ def test_header_of_chosen_table(spark):
     assert len(chosen) == 1
     assert chosen[0]["table_idx"] == 2 and chosen[0]["n_rows"] == 3
     assert chosen[0]["header"][3] == "Laps 1"
+
+
+def test_pages_of_one_batch_are_parsed_in_portions():
+    docs = [RACE_A, None, SEASON, RACE_A, RACE_D_NO_TABLE]
+    urls = [f"{HOST}/wiki/{i}" for i in range(len(docs))]
+    batch = pa.RecordBatch.from_pydict({"url": urls, "html": pa.array(docs, pa.string())})
+    parts = list(html.page_parser(["url"], True, portion=len(RACE_A) + 1)(iter([batch])))
+    assert [part.column("url").to_pylist() for part in parts] == [urls[:3], urls[3:]]
+    found = [(row["tables"], row["links"]) for part in parts for row in part.to_pylist()]
+    assert found == [parse_page(doc, url) for doc, url in zip(docs, urls)]
