@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm import batches as sizes
 from pitwall.llm.batches import portions
 from pitwall.llm.tables import read_table, stored
 from pitwall.llm.words import BASE, byte_table, hash_words, mix, text_bytes
@@ -73,21 +74,30 @@ class Windows:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(ends), pa.py_buffer(_LOWER[self.data[word]])).cast(pa.string())
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller ones than elsewhere, since every word of a text takes several numbers for each phrase length."""
+    return portions(batches, most=sizes.PORTION_BYTES // 4)
+
+
 def _phrase_counter(longest: int, least: int, block_bits: int):
     """Counts of hashed phrases, up to ``least``, cut into blocks by their first bits."""
 
     def pack(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        seen, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        blocks = (seen >> np.uint64(32)).astype(np.int64)
-        rest, counts = seen.astype(np.uint32), np.minimum(counts, least).astype(np.uint8)
-        edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
-        parts = list(zip(edges[:-1], edges[1:]))
-        columns = [pa.array(blocks[edges[:-1]]), *(pa.array([x[a:b].tobytes() for a, b in parts], pa.binary()) for x in (rest, counts))]
+        seen = np.concatenate(hashes)
+        hashes.clear()
+        seen.sort()
+        edges = np.searchsorted(seen, np.arange((1 << block_bits) + 1, dtype=np.uint64) << np.uint64(32))
+        blocks, rest, counts = np.flatnonzero(np.diff(edges)), [], []
+        for block in blocks:
+            found, n = np.unique(seen[edges[block] : edges[block + 1]], return_counts=True)
+            rest.append(found.astype(np.uint32).tobytes())
+            counts.append(np.minimum(n, least).astype(np.uint8).tobytes())
+        columns = [pa.array(blocks), pa.array(rest, pa.binary()), pa.array(counts, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["block", "rest", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
-        for part in portions(batches):
+        for part in _portions(batches):
             found = Windows(part.column("lang").dictionary_encode(), part.column("text"), longest)
             for hashes, inside in zip(found.hashes, found.inside):
                 waiting.append(hashes[inside] >> np.uint64(32 - block_bits))
@@ -134,7 +144,7 @@ def _window_reader(longest: int, bits, filter_bits: int):
     names = ["lang", *(f"w{k + 1}" for k in range(longest)), "n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches):
+        for part in _portions(batches):
             langs = part.column("lang").dictionary_encode()
             found = Windows(langs, part.column("text"), longest)
             length, key = np.zeros(len(found.starts), np.int8), langs.indices.to_numpy()[found.owner].astype(np.uint64)

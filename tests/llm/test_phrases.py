@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,18 @@ def test_parts_add_up(monkeypatch):
     assert whole == counted() and len(whole) > 500
 
 
+def test_counting_takes_a_few_times_the_waiting_hashes():
+    # Made-up texts of numbers: 1.2 million words, so 3.6 million phrases of 8 bytes wait to be counted.
+    texts = [" ".join(map(str, range(i, i + 12_000))) for i in range(0, 1_200_000, 12_000)]
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(len(x) for batch in ph._phrase_counter(3, 10, 8)(iter([rows])) for x in batch.column("counts").to_pylist()) > 3_500_000
+        assert tracemalloc.get_traced_memory()[1] < 4 * 8 * 3_600_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_counts_beyond_64_bits(spark):
     # Products of these made-up counts pass 64 bits.
     row = spark.createDataFrame([(3_000_000_000, 4_000_000_000, 5_000_000_000)], "a long, l long, r long")
