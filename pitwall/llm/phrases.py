@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,10 +112,35 @@ def _phrase_counter(longest: int, least: int, block_bits: int):
     return count
 
 
+def squeeze(rest: bytes, counts: bytes) -> tuple[bytes, bytes, bytes]:
+    """Sorted 32-bit numbers as steps from one to the next, whose upper halves are small and compress well, as do counts."""
+    steps = np.diff(np.frombuffer(rest, np.uint32), prepend=np.uint32(0))
+    upper = (steps >> np.uint32(16)).astype(np.uint16).view(np.uint8).reshape(-1, 2).T
+    return steps.astype(np.uint16).tobytes(), pa.compress(upper.tobytes(), "zstd", asbytes=True), pa.compress(counts, "zstd", asbytes=True)
+
+
+def unsqueeze(lower: bytes, upper: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.frombuffer(lower, np.uint16).astype(np.uint32)
+    above = np.frombuffer(pa.decompress(upper, 2 * len(steps), "zstd", asbytes=True), np.uint8).reshape(2, -1)
+    steps += (above[0].astype(np.uint32) << np.uint32(16)) + (above[1].astype(np.uint32) << np.uint32(24))
+    return np.cumsum(steps, dtype=np.uint32), np.frombuffer(pa.decompress(counts, len(steps), "zstd", asbytes=True), np.uint8)
+
+
+def _squeezed(count):
+    """What ``count`` returns, made small for the shuffle."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in count(batches):
+            small = zip(*(squeeze(r.as_py(), c.as_py()) for r, c in zip(batch.column("rest"), batch.column("counts"))))
+            columns = [batch.column("block"), *(pa.array(x, pa.binary()) for x in small)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "lower", "upper", "counts"])
+
+    return read
+
+
 def _frequent_bits(least: int, slice_bits: int):
     def find(group: pd.DataFrame) -> pd.DataFrame:
-        rest = np.concatenate([np.frombuffer(x, np.uint32) for x in group["rest"]])
-        counts = np.concatenate([np.frombuffer(x, np.uint8) for x in group["counts"]])
+        rest, counts = map(np.concatenate, zip(*map(unsqueeze, group["lower"], group["upper"], group["counts"])))
         order = np.argsort(rest, kind="stable")
         rest = rest[order]
         first = np.flatnonzero(np.diff(rest, prepend=~rest[:1]))
@@ -130,7 +156,7 @@ def frequent_phrase_bits(texts: DataFrame, longest: int, least: int, filter_bits
     """A bitmap of ``2 ** filter_bits`` bits, set for every phrase that occurs ``least`` times or more."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = min(partitions.bit_length() + 2, filter_bits - 3)
-    counts = texts.mapInArrow(_phrase_counter(longest, least, block_bits), "block long, rest binary, counts binary")
+    counts = texts.mapInArrow(_squeezed(_phrase_counter(longest, least, block_bits)), "block long, lower binary, upper binary, counts binary")
     slices = counts.groupBy("block").applyInPandas(_frequent_bits(least, filter_bits - block_bits), "block long, bits binary")
     size = 1 << filter_bits - block_bits - 3
     bits = np.zeros(1 << filter_bits - 3, np.uint8)
@@ -140,8 +166,10 @@ def frequent_phrase_bits(texts: DataFrame, longest: int, least: int, filter_bits
 
 
 def _window_reader(longest: int, bits, filter_bits: int):
-    """Every word's window, cut behind its last frequent phrase, with its number of places."""
-    names = ["lang", *(f"w{k + 1}" for k in range(longest)), "n"]
+    """Every word's window, cut behind its last frequent phrase, with its number of places.
+
+    Its words are joined by a space: one string takes less of the shuffle than several.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _portions(batches):
@@ -157,8 +185,9 @@ def _window_reader(longest: int, bits, filter_bits: int):
             _, at, n = np.unique(key, return_index=True, return_counts=True)
             words, length = found.words(), length[at]
             place = lambda k: pa.array(np.where(length > k, at + k, 0), mask=length <= k)
-            columns = [langs.dictionary.take(langs.indices.take(pa.array(found.owner[at]))), *(words.take(place(k)) for k in range(longest)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            window = pc.binary_join_element_wise(*(words.take(place(k)) for k in range(longest)), " ", null_handling="replace")
+            columns = [langs.dictionary.take(langs.indices.take(pa.array(found.owner[at]))), window, pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "window", "n"])
 
     return read
 
@@ -172,8 +201,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text: str
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
     bits = texts.sparkSession.sparkContext.broadcast(frequent_phrase_bits(texts, longest, least, filter_bits))
     words = [f"w{k + 1}" for k in range(longest)]
-    windows = texts.mapInArrow(_window_reader(longest, bits, filter_bits), f"lang string, {', '.join(f'{w} string' for w in words)}, n long")
-    windows = stored(windows.groupBy("lang", *words).agg(F.sum("n").alias("n")), "phrase-windows")
+    windows = texts.mapInArrow(_window_reader(longest, bits, filter_bits), "lang string, window string, n long")
+    windows = windows.groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    # Padding gives empty words.
+    word = lambda k: F.nullif(F.get(F.split("window", " "), F.lit(k)), F.lit(""))
+    windows = stored(windows.select("lang", *(word(k).alias(w) for k, w in enumerate(words)), "n"), "phrase-windows")
     sums = windows.rollup("lang", *words).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
     # Of the columns that were not rolled up, the last is a word, not padding.
     n_words = F.lit(longest) - F.length(F.replace(F.bin("rolled"), F.lit("0"), F.lit("")))

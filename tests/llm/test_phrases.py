@@ -86,6 +86,17 @@ def test_counting_takes_a_few_times_the_waiting_hashes():
         tracemalloc.stop()
 
 
+def test_sorted_hashes_are_squeezed_for_the_shuffle():
+    rng = np.random.default_rng(5)
+    for some in (rng.integers(0, 1 << 32, 30_000), [0], [(1 << 32) - 1], [0, 5, (1 << 32) - 1]):
+        rest = np.unique(some).astype(np.uint32)
+        counts = rng.choice(np.array([1, 2, 10], np.uint8), len(rest), p=[0.9, 0.08, 0.02])
+        small = ph.squeeze(rest.tobytes(), counts.tobytes())
+        back = ph.unsqueeze(*small)
+        assert np.array_equal(back[0], rest) and np.array_equal(back[1], counts)
+        assert len(rest) < 1000 or sum(map(len, small)) < 2.6 * len(rest)
+
+
 def test_counts_beyond_64_bits(spark):
     # Products of these made-up counts pass 64 bits.
     row = spark.createDataFrame([(3_000_000_000, 4_000_000_000, 5_000_000_000)], "a long, l long, r long")
